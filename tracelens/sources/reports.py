@@ -23,6 +23,9 @@ def write_report(df: DataFrame, path: str, sort_by: list[str]) -> None:
     )
 
 
-def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by :func:`write_report` back with its types."""
+def read_report(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a report written by :func:`write_report` back with its types.
+
+    ``schema`` is a StructType or a DDL string such as ``"a int, b double"``.
+    """
     return spark.read.schema(schema).option("header", "true").csv(path)
