@@ -56,7 +56,7 @@ def typed_field(text: Column, dtype: T.DataType) -> Column:
         return text
     if isinstance(dtype, T.BooleanType):
         return F.when(text == "0", F.lit(False)).when(text == "1", F.lit(True))
-    return F.try_cast(text, dtype)
+    return text.try_cast(dtype)
 
 
 def read_trace_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
