@@ -8,11 +8,12 @@ shuffles at most one partial count per job and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens import schemas
-from tracelens.functions import TASK_KEY, inside_trace, not_null, pearson, percent
+from tracelens.functions import TASK_KEY, floor_to, inside_trace, not_null, pearson, percent
+from tracelens.operators.components import connected_components
 from tracelens.sources import read_table
 
 
@@ -170,6 +171,39 @@ def logical_job_recurrence(je: DataFrame) -> DataFrame:
     )
 
 
+def job_machine_components(tu: DataFrame) -> DataFrame:
+    """Group jobs that shared a machine in a 5-minute window, transitively.
+
+    Within each (machine, window) every job is linked to the group's
+    smallest job: a star with one edge per member, never all pairs. The
+    star edges then go through :func:`connected_components`. Every job in
+    the input appears, alone in its component when it has no link.
+    """
+    placed = (
+        tu.where(
+            not_null("job_id", "machine_id")
+            & (F.col("start_time") < F.lit(schemas.AFTER_TRACE))
+        )
+        .select(
+            "job_id", "machine_id", floor_to("start_time", schemas.WINDOW_US).alias("window")
+        )
+        .repartition("machine_id", "window")
+        .distinct()
+    )
+    group = Window.partitionBy("machine_id", "window")
+    edges = placed.select(
+        F.col("job_id").alias("u"), F.min("job_id").over(group).alias("v")
+    )
+    nodes = placed.select(F.col("job_id").alias("id"))
+    labels = connected_components(nodes, edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component", "inner").select(
+        F.col("id").alias("job_id"),
+        F.col("component").alias("component_id"),
+        "component_size",
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, root) entry points
 
@@ -222,6 +256,12 @@ def job_size_distribution_job(spark: SparkSession, root: str, fmt: str = "parque
     return job_size_distribution(_te(spark, root, fmt))
 
 
+def job_machine_components_job(
+    spark: SparkSession, root: str, fmt: str = "parquet"
+) -> DataFrame:
+    return job_machine_components(read_table(spark, root, schemas.TASK_USAGE, fmt))
+
+
 def job_duration_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return job_duration(_je(spark, root, fmt))
 

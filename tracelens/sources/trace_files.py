@@ -59,6 +59,28 @@ def typed_field(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
+CSV_OPTIONS = {
+    "header": "false",
+    "mode": "PERMISSIVE",
+    "quote": "\u0000",
+    "escape": "\u0000",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def text_schema(table: str) -> T.StructType:
+    """Every field of the table as nullable text, in file order."""
+    return _text_schema(table)
+
+
+def typed_columns(table: str) -> list[Column]:
+    """Typed columns of a table from its all-text positional columns."""
+    return [typed_field(F.col(n), t).alias(n) for n, t in schemas.COLUMNS[table]]
+
+
 def read_trace_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Typed positional scan of the raw part files of one table.
 
@@ -67,19 +89,10 @@ def read_trace_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     text = (
         spark.read.schema(_text_schema(table))
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(**CSV_OPTIONS)
         .csv(f"{folder.rstrip('/')}/{TRACE_FILE_PATTERN}")
     )
-    return text.select(
-        *[typed_field(F.col(n), t).alias(n) for n, t in schemas.COLUMNS[table]]
-    )
+    return text.select(*typed_columns(table))
 
 
 def with_mandatory_flag(df: DataFrame, table: str) -> DataFrame:
