@@ -3,8 +3,9 @@
 Spark has no as-of join, so it is composed from built-ins: probes and facts
 are unioned, and one window per key, ordered by time with facts before probes
 at equal times, carries the last non-NULL fact value forward. Each key is
-sorted once; there is no range join and no pair explosion. A key's partition
-holds its facts plus its distinct probe times, which for machines and
+sorted once; there is no range join and no pair explosion, and the probe
+rows keep all their own columns, so no join back is needed. A key's
+partition holds its facts plus its probe rows, which for machines and
 5-minute windows is bounded by the trace length, not by data volume.
 """
 
@@ -23,21 +24,23 @@ def asof_lookup(
     fact_value: str,
     out: str,
 ) -> DataFrame:
-    """Attach to each probe row the value of the latest fact with
-    ``fact_time <= probe_time`` for the same ``key``.
+    """Add to every probe row the column ``out``: the value of the latest fact
+    with ``fact_time <= probe_time`` for the same ``key``.
 
-    Facts with a NULL value are ignored. Among facts sharing the deciding
-    time, the largest value wins. Probes with no earlier fact get NULL.
-    ``probes`` should hold distinct (key, time) pairs; the result has one
-    row per probe row with columns ``key, probe_time, out``.
+    Facts with a NULL key, time or value are ignored. Among facts sharing the
+    deciding time, the largest value wins. Probes with no earlier fact get
+    NULL. The result has the probe rows, unchanged, plus ``out``.
     """
     vtype = facts.schema[fact_value].dataType
+    payload = [c for c in probes.columns]
     p = probes.select(
         F.col(key).alias("_k"),
         F.col(probe_time).alias("_t"),
         F.lit(1).alias("_kind"),
         F.lit(None).cast(vtype).alias("_v"),
+        F.struct(*payload).alias("_row"),
     )
+    empty_row = F.lit(None).cast(p.schema["_row"].dataType)
     f = facts.where(
         F.col(key).isNotNull() & F.col(fact_time).isNotNull() & F.col(fact_value).isNotNull()
     ).select(
@@ -45,6 +48,7 @@ def asof_lookup(
         F.col(fact_time).alias("_t"),
         F.lit(0).alias("_kind"),
         F.col(fact_value).alias("_v"),
+        empty_row.alias("_row"),
     )
     w = (
         Window.partitionBy("_k")
@@ -53,5 +57,5 @@ def asof_lookup(
     )
     carried = p.unionByName(f).withColumn("_found", F.last("_v", ignorenulls=True).over(w))
     return carried.where(F.col("_kind") == 1).select(
-        F.col("_k").alias(key), F.col("_t").alias(probe_time), F.col("_found").alias(out)
+        *[F.col(f"_row.{c}").alias(c) for c in payload], F.col("_found").alias(out)
     )

@@ -187,7 +187,6 @@ def job_machine_components(tu: DataFrame) -> DataFrame:
         .select(
             "job_id", "machine_id", floor_to("start_time", schemas.WINDOW_US).alias("window")
         )
-        .repartition("machine_id", "window")
         .distinct()
     )
     group = Window.partitionBy("machine_id", "window")

@@ -17,23 +17,23 @@ from tracelens.plans.machines import attribute_state_partial, attribute_state_vi
 from tracelens.sources import read_table
 
 
-def _capacity_at_windows(windows: DataFrame, me: DataFrame) -> DataFrame:
-    """``capacity_cpu`` of each machine as of each window start."""
-    probes = windows.select("machine_id", "window_start").distinct()
-    facts = me.where(F.col("event_time").isNotNull()).select(
-        "machine_id", "event_time", "capacity_cpu"
-    )
+def _with_capacity_at_window(rows: DataFrame, me: DataFrame) -> DataFrame:
+    """Add ``capacity_cpu``: each machine's capacity as of each window start.
+
+    ``rows`` holds one row per (machine, window); they are the probes of the
+    as-of lookup and come back unchanged with the capacity added.
+    """
+    facts = me.select("machine_id", "event_time", "capacity_cpu")
     return asof_lookup(
-        probes, facts, "machine_id", "window_start", "event_time", "capacity_cpu", "capacity_cpu"
+        rows, facts, "machine_id", "window_start", "event_time", "capacity_cpu", "capacity_cpu"
     )
 
 
 def machine_window_utilization(tu: DataFrame, me: DataFrame) -> DataFrame:
     """CPU used on each machine per 5-minute window against its capacity.
 
-    Distinct samples only. The samples are hash-partitioned by (machine,
-    window) once; the de-duplication and the per-window sum then reuse that
-    partitioning.
+    Distinct samples only: the de-duplication pre-aggregates map-side, then
+    the per-window sum shuffles the distinct rows by (machine, window).
     """
     window_start = floor_to("start_time", schemas.WINDOW_US)
     used_secs = F.when(
@@ -41,17 +41,14 @@ def machine_window_utilization(tu: DataFrame, me: DataFrame) -> DataFrame:
     ).otherwise(F.lit(0))
     used = (
         tu.where(not_null("machine_id", "cpu_rate"))
-        .withColumn("window_start", window_start)
-        .repartition("machine_id", "window_start")
         .distinct()
-        .groupBy("machine_id", "window_start")
+        .groupBy("machine_id", window_start.alias("window_start"))
         .agg(
             (F.sum(F.col("cpu_rate") * used_secs.cast("double")) / F.lit(float(schemas.WINDOW_US)))
             .alias("cpu_used")
         )
     )
-    cap = _capacity_at_windows(used, me)
-    return used.join(cap, ["machine_id", "window_start"], "left").select(
+    return _with_capacity_at_window(used, me).select(
         "machine_id",
         "window_start",
         "cpu_used",
@@ -85,8 +82,7 @@ def machine_request_overcommit(te: DataFrame, tu: DataFrame, me: DataFrame) -> D
             F.coalesce(F.sum("req"), F.lit(0.0)).alias("requested_cpu"),
         )
     )
-    cap = _capacity_at_windows(per_window, me)
-    return per_window.join(cap, ["machine_id", "window_start"], "left").select(
+    return _with_capacity_at_window(per_window, me).select(
         "machine_id",
         "window_start",
         "n_tasks",

@@ -5,9 +5,10 @@ one row per task (keyed by both ``job_id`` and ``task_index``) before any
 join. Keying on the full task key also spreads the long-running service job,
 which owns a tenth of all samples, over many reducers.
 
-Where repeated samples must count once, the usage rows are hash-partitioned
-by task key first: equal rows share a task key, so the de-duplication and the
-per-task aggregate then run in the same stage without another shuffle.
+Where repeated samples must count once, ``distinct`` runs first as its own
+aggregate: it collapses copies map-side, so even a group of identical rows
+holding a large share of the table sends one row per partition to one
+reducer. The per-task aggregate then shuffles the de-duplicated rows.
 """
 
 from __future__ import annotations
@@ -212,13 +213,12 @@ def memory_overrun_tasks(te: DataFrame, tu: DataFrame) -> DataFrame:
 
 
 def distinct_samples_by_task(tu: DataFrame) -> DataFrame:
-    """Usage rows with a task key, each distinct row once, clustered by task.
+    """Usage rows with a task key, each distinct row once.
 
-    Repeated rows share their task key, so after one hash shuffle on the
-    task key the de-duplication and any per-task aggregate run without a
-    second exchange.
+    The de-duplication pre-aggregates map-side, so a large group of
+    identical rows never lands whole on one reducer.
     """
-    return tu.where(not_null(*TASK_KEY)).repartition(*TASK_KEY).distinct()
+    return tu.where(not_null(*TASK_KEY)).distinct()
 
 
 def task_cpu_seconds(tu: DataFrame) -> DataFrame:
