@@ -31,3 +31,33 @@ def test_probability_bounds(spark, mid_root):
     events = {r.priority: r.n_events for r in ev.events_per_priority_job(spark, mid_root).collect()}
     for r in ev.evictions_per_priority_job(spark, mid_root).collect():
         assert r.n_evictions <= events[r.priority]
+
+
+# A hand-made task log: task (10,0) is evicted twice at priority 0; (20,0)
+# moves from priority 2 to 9; (30,0) is never placed.
+MICRO = [
+    (0, None, 10, 0, None, 0, "u1", 0, 0, 0.125, 0.25, 0.0, False),
+    (10, None, 10, 0, 1, 1, "u1", 0, 0, 0.125, 0.25, 0.0, False),
+    (20, None, 10, 0, 1, 2, "u1", 0, 0, 0.125, 0.25, 0.0, False),
+    (30, None, 10, 0, 2, 1, "u1", 0, 0, 0.25, 0.125, 0.0, False),
+    (40, None, 10, 0, 2, 2, "u1", 0, 0, None, None, None, False),
+    (10, None, 10, 1, 1, 1, "u1", 0, 0, 0.25, 0.25, 0.0, True),
+    (10, None, 20, 0, 3, 1, "u2", 2, 2, 0.5, 0.5, 0.0, False),
+    (50, None, 20, 0, 3, 8, "u2", 3, 9, 0.5, 0.5, 0.0, False),
+    (0, None, 30, 0, None, 0, "u3", None, 2, 0.5, None, None, None),
+    (3000000000, None, 6000000000, 0, 4000000000, 1, "u4", 1, 2, 0.5, 0.25, 0.0, False),
+    (3000000100, None, 6000000000, 0, 4000000000, 2, "u4", 1, 2, 0.5, 0.25, 0.0, False),
+]
+
+
+def test_probability_options_by_hand(spark):
+    from tracelens import schemas
+
+    te = spark.createDataFrame(MICRO, schemas.schema(schemas.TASK_EVENTS))
+    per_event = {r.priority: round(r.eviction_probability, 6) for r in ev.eviction_probability(te).collect()}
+    assert per_event == {0: 0.333333, 2: 0.25}
+    per_task = {
+        r.priority: round(r.eviction_probability, 6)
+        for r in ev.eviction_probability(te, per="task", keep_zero=True).collect()
+    }
+    assert per_task == {0: 0.5, 2: 0.333333, 9: 0.0}

@@ -50,12 +50,24 @@ def evictions_per_priority(te: DataFrame) -> DataFrame:
     )
 
 
-def eviction_probability(te: DataFrame) -> DataFrame:
-    """Eviction events per task event at each priority.
-
-    Both counts come from one aggregate over one scan. Priorities with no
-    eviction are left out, so every probability lies in (0, 1].
+def eviction_probability(te: DataFrame, per: str = "event", keep_zero: bool = False) -> DataFrame:
+    """Eviction probability at each priority.
+
+    ``per="event"`` (the original study's definition): eviction rows per
+    task event row, both counts from one aggregate over one scan.
+    ``per="task"``: share of distinct tasks seen at a priority that were
+    evicted at it (see :func:`task_eviction_share`). Priorities without an
+    eviction are left out unless ``keep_zero``.
     """
+    if per == "task":
+        shares = task_eviction_share(te)
+        if not keep_zero:
+            shares = shares.where(F.col("n_evicted") > 0)
+        return shares.select(
+            "priority", F.col("eviction_share").alias("eviction_probability")
+        ).orderBy("priority")
+    if per != "event":
+        raise ValueError(f"unknown eviction probability basis {per!r}")
     counts = (
         te.where(not_null("event_type", "priority"))
         .groupBy("priority")
@@ -64,11 +76,11 @@ def eviction_probability(te: DataFrame) -> DataFrame:
             F.count_if(_type() == schemas.EVICT).alias("n_evictions"),
         )
     )
-    return (
-        counts.where(F.col("n_evictions") > 0)
-        .select("priority", ratio("n_evictions", "n_events").alias("eviction_probability"))
-        .orderBy("priority")
-    )
+    if not keep_zero:
+        counts = counts.where(F.col("n_evictions") > 0)
+    return counts.select(
+        "priority", ratio("n_evictions", "n_events").alias("eviction_probability")
+    ).orderBy("priority")
 
 
 def task_eviction_share(te: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ shuffles at most one partial count per job and partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens import schemas
@@ -189,9 +189,11 @@ def job_machine_components(tu: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    group = Window.partitionBy("machine_id", "window")
-    edges = placed.select(
-        F.col("job_id").alias("u"), F.min("job_id").over(group).alias("v")
+    # The smallest job per group is a partial aggregate, joined back on the
+    # group key, so a crowded (machine, window) never sorts in one task.
+    smallest = placed.groupBy("machine_id", "window").agg(F.min("job_id").alias("v"))
+    edges = placed.join(smallest, ["machine_id", "window"], "inner").select(
+        F.col("job_id").alias("u"), "v"
     )
     nodes = placed.select(F.col("job_id").alias("id"))
     labels = connected_components(nodes, edges)

@@ -172,6 +172,20 @@ def capacity_loss_intervals(me: DataFrame) -> DataFrame:
     )
 
 
+def capacity_loss(me: DataFrame, method: str = "event_sum") -> DataFrame:
+    """Share of CPU capacity lost to outages.
+
+    ``event_sum`` is the original study's formula
+    (:func:`maintenance_capacity_loss`); ``intervals`` measures actual down
+    intervals (:func:`capacity_loss_intervals`).
+    """
+    if method == "event_sum":
+        return maintenance_capacity_loss(me)
+    if method == "intervals":
+        return capacity_loss_intervals(me)
+    raise ValueError(f"unknown capacity loss method {method!r}")
+
+
 # --------------------------------------------------------------------------
 # Cluster capacity and load per hour
 

@@ -102,6 +102,26 @@ def usage_by_request(te: DataFrame, tu: DataFrame) -> DataFrame:
     )
 
 
+def memory_usage_by_request(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Mean per-task memory total for each exact requested memory value."""
+    return (
+        request_vs_usage(te, tu)
+        .groupBy("memory_request")
+        .agg(F.avg("total_memory_usage").alias("avg_memory_usage"))
+        .orderBy("memory_request")
+    )
+
+
+def cpu_usage_by_request(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Mean per-task CPU total for each exact requested CPU value."""
+    return (
+        request_vs_usage(te, tu)
+        .groupBy("cpu_request")
+        .agg(F.avg("total_cpu_usage").alias("avg_cpu_usage"))
+        .orderBy("cpu_request")
+    )
+
+
 def task_priority(te: DataFrame) -> DataFrame:
     """Highest priority each task ever had (not its latest)."""
     return (

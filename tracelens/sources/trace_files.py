@@ -95,6 +95,37 @@ def read_trace_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return text.select(*typed_columns(table))
 
 
+def read_machine_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``machine_events`` part files (6 fields)."""
+    return read_trace_csv(spark, folder, schemas.MACHINE_EVENTS)
+
+
+def read_job_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``job_events`` part files (8 fields)."""
+    return read_trace_csv(spark, folder, schemas.JOB_EVENTS)
+
+
+def read_task_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``task_events`` part files (13 fields)."""
+    return read_trace_csv(spark, folder, schemas.TASK_EVENTS)
+
+
+def read_task_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``task_usage`` part files, all 20 fields declared;
+    column pruning reads only what the caller selects."""
+    return read_trace_csv(spark, folder, schemas.TASK_USAGE)
+
+
+def read_machine_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``machine_attributes`` part files (5 fields)."""
+    return read_trace_csv(spark, folder, schemas.MACHINE_ATTRIBUTES)
+
+
+def read_task_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scan of raw ``task_constraints`` part files (6 fields)."""
+    return read_trace_csv(spark, folder, schemas.TASK_CONSTRAINTS)
+
+
 def with_mandatory_flag(df: DataFrame, table: str) -> DataFrame:
     """Add ``mandatory_ok``: true exactly when every mandatory field is set."""
     ok = F.lit(True)
