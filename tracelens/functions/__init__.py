@@ -4,7 +4,6 @@ from tracelens.functions.columns import (
     TASK_KEY,
     floor_to,
     inside_trace,
-    latest,
     not_null,
     pearson,
     percent,
@@ -18,7 +17,6 @@ __all__ = [
     "TASK_KEY",
     "floor_to",
     "inside_trace",
-    "latest",
     "not_null",
     "pearson",
     "percent",

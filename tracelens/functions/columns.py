@@ -76,18 +76,3 @@ def sample_seconds(start: str = "start_time", end: str = "end_time") -> Column:
     """Length of a usage sample in seconds, 0 when it does not move forward."""
     s, e = F.col(start), F.col(end)
     return F.when(e > s, (e - s).cast("double") / F.lit(1_000_000.0)).otherwise(F.lit(0.0))
-
-
-def count_if(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
-def latest(order: list[Column], values: list[Column], name: str = "latest") -> Column:
-    """Aggregate: the ``values`` of the row with the greatest ``order``.
-
-    Written as ``max(struct(order..., values...))``, which Spark evaluates as a
-    partial (map-side) hash aggregate, so a key holding a third of all rows
-    is reduced before the shuffle instead of being sorted in one task.
-    Ties on ``order`` are broken by the greatest ``values``.
-    """
-    return F.max(F.struct(*order, *values)).alias(name)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.session import shared_folder
+
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -50,6 +52,7 @@ def connected_components(
     checkpoint directory on the session; per round, the driver only
     receives an edge count and an emptiness check.
     """
+    shared_folder(edges.sparkSession)  # fails early without a shared checkpoint folder
     e = edges.where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     ).select("u", "v")
