@@ -15,6 +15,7 @@ CASES = [
     (ev.task_attempts_job, ev.TASK_ATTEMPTS_SQL),
     (ev.task_final_state_job, ev.TASK_FINAL_STATE_SQL),
     (ev.task_scheduling_delay_job, ev.TASK_SCHEDULING_DELAY_SQL),
+    (ev.task_resubmission_gap_job, ev.TASK_RESUBMISSION_GAP_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (mc.cluster_load_vs_capacity_job, mc.CLUSTER_LOAD_VS_CAPACITY_SQL),
     (mc.machine_current_state_job, mc.MACHINE_CURRENT_STATE_SQL),
     (mc.machine_current_attributes_job, mc.MACHINE_CURRENT_ATTRIBUTES_SQL),
+    (mc.machine_down_intervals_job, mc.MACHINE_DOWN_INTERVALS_SQL),
 ]
 
 
@@ -26,8 +27,8 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 # A hand-made machine log, small enough to work out by hand. Machine 1 never
-# goes down; 2 has one outage; 3 is removed for good; 4 joins late; 5 changes
-# capacity; 6 has no capacity; 7 is removed and re-added at the same instant.
+# goes down (its after-the-trace removal is ignored); 2 has one outage; 3 is
+# removed for good; 4 joins late; 5 changes capacity; 6 has no capacity.
 MICRO = [
     (0, 1, 0, "pA", 0.5, 0.5),
     (0, 2, 0, "pA", 0.5, 0.25),
@@ -100,3 +101,8 @@ def test_empty_loss_is_null(spark):
     empty = spark.createDataFrame([], schemas.schema(schemas.MACHINE_EVENTS))
     assert mc.maintenance_capacity_loss(empty).collect() == [Row(lost_capacity=None, ideal_capacity=None, lost_pct=None)]
     assert mc.capacity_loss_intervals(empty).collect()[0].lost_pct is None
+
+
+def test_down_intervals_by_hand(micro):
+    got = sorted(tuple(r) for r in mc.machine_down_intervals(micro).collect())
+    assert got == [(2, 100, 300, 200, 0.5), (3, 600, None, None, 1.0), (5, 500, 700, 200, 0.5)]

@@ -21,6 +21,7 @@ ANALYSES = {
     "machine_downtime": machines.machine_downtime_job,
     "maintenance_capacity_loss": machines.maintenance_capacity_loss_job,
     "capacity_loss_intervals": machines.capacity_loss_intervals_job,
+    "machine_down_intervals": machines.machine_down_intervals_job,
     "cluster_capacity_over_time": machines.cluster_capacity_over_time_job,
     "cluster_load_vs_capacity": machines.cluster_load_vs_capacity_job,
     "machine_current_state": machines.machine_current_state_job,
@@ -51,6 +52,7 @@ ANALYSES = {
     "task_attempts": evictions.task_attempts_job,
     "task_final_state": evictions.task_final_state_job,
     "task_scheduling_delay": evictions.task_scheduling_delay_job,
+    "task_resubmission_gap": evictions.task_resubmission_gap_job,
     "task_requests": usage.task_requests_job,
     "task_consumption": usage.task_consumption_job,
     "request_vs_usage": usage.request_vs_usage_job,

@@ -10,7 +10,7 @@ the log across many reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens import schemas
@@ -246,6 +246,38 @@ def task_scheduling_delay(te: DataFrame) -> DataFrame:
     )
 
 
+def task_resubmission_gap(te: DataFrame) -> DataFrame:
+    """For each eviction or failure of a task, the time to its next
+    submission at or after it.
+
+    Repeated rows count once. A range frame over the task's own timeline
+    finds the next submission; ``resubmit_time`` and ``gap_us`` are NULL when
+    the task was never submitted again.
+    """
+    events = (
+        te.where(not_null(*TASK_KEY, "event_type") & inside_trace("event_time"))
+        .select(*TASK_KEY, "event_time", "event_type")
+        .distinct()
+    )
+    ahead = (
+        Window.partitionBy(*TASK_KEY)
+        .orderBy("event_time")
+        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    nxt = F.min(F.when(_type() == schemas.SUBMIT, F.col("event_time"))).over(ahead)
+    return (
+        events.withColumn("resubmit_time", nxt)
+        .where(_type().isin(schemas.EVICT, schemas.FAIL))
+        .select(
+            *TASK_KEY,
+            "event_time",
+            "event_type",
+            "resubmit_time",
+            (F.col("resubmit_time") - F.col("event_time")).alias("gap_us"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, root) entry points
 
@@ -292,6 +324,10 @@ def task_final_state_job(spark: SparkSession, root: str, fmt: str = "parquet") -
     return task_final_state(_task_events(spark, root, fmt))
 
 
+def task_resubmission_gap_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return task_resubmission_gap(_task_events(spark, root, fmt))
+
+
 def task_scheduling_delay_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return task_scheduling_delay(_task_events(spark, root, fmt))
 
@@ -404,3 +440,15 @@ FROM s JOIN b ON b.job_id = s.job_id AND b.task_index = s.task_index
 WHERE b.event_type = 1 AND b.event_time >= s.submit_time
 GROUP BY s.job_id, s.task_index, s.submit_time
 """
+
+TASK_RESUBMISSION_GAP_SQL = """
+WITH e AS (SELECT DISTINCT job_id, task_index, event_time, event_type FROM task_events
+           WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND event_type IS NOT NULL
+             AND event_time > 0 AND event_time < 9223372036854775807)
+SELECT a.job_id, a.task_index, a.event_time, a.event_type,
+       min(b.event_time) AS resubmit_time, min(b.event_time) - a.event_time AS gap_us
+FROM e a LEFT JOIN e b ON b.job_id = a.job_id AND b.task_index = a.task_index
+  AND b.event_type = 0 AND b.event_time >= a.event_time
+WHERE a.event_type IN (2, 3)
+GROUP BY a.job_id, a.task_index, a.event_time, a.event_type
+"""

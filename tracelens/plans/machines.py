@@ -186,6 +186,49 @@ def capacity_loss(me: DataFrame, method: str = "event_sum") -> DataFrame:
     raise ValueError(f"unknown capacity loss method {method!r}")
 
 
+def machine_down_intervals(me: DataFrame) -> DataFrame:
+    """Each machine's down intervals: from a removal while up (or first
+    known) to its next addition.
+
+    Rows at one instant fold first (an add there wins), repeated removes
+    extend one interval, and ``capacity_cpu`` is the machine's capacity as of
+    the removal. ``down_end`` and ``duration_us`` are NULL for a machine that
+    never came back.
+    """
+    at_instant = (
+        me.where(F.col("machine_id").isNotNull() & real_time("event_time"))
+        .groupBy("machine_id", "event_time")
+        .agg(
+            F.when(F.count_if(_type() == schemas.MACHINE_ADD) > 0, F.lit(True))
+            .when(F.count_if(_type() == schemas.MACHINE_REMOVE) > 0, F.lit(False))
+            .alias("_status"),
+            F.max("capacity_cpu").alias("_cap"),
+        )
+    )
+    w = Window.partitionBy("machine_id").orderBy("event_time")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = at_instant.select(
+        "machine_id",
+        "event_time",
+        F.last("_status", ignorenulls=True).over(upto).alias("up"),
+        F.last("_cap", ignorenulls=True).over(upto).alias("capacity_cpu"),
+    ).where(F.col("up").isNotNull())
+    changes = states.withColumn("_prev", F.lag("up").over(w)).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("up"))
+    )
+    return (
+        changes.withColumn("down_end", F.lead("event_time").over(w))
+        .where(~F.col("up"))
+        .select(
+            "machine_id",
+            F.col("event_time").alias("down_start"),
+            "down_end",
+            (F.col("down_end") - F.col("event_time")).alias("duration_us"),
+            "capacity_cpu",
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Cluster capacity and load per hour
 
@@ -449,6 +492,10 @@ def maintenance_capacity_loss_job(
     return maintenance_capacity_loss(_me(spark, root, fmt))
 
 
+def machine_down_intervals_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return machine_down_intervals(_me(spark, root, fmt))
+
+
 def capacity_loss_intervals_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return capacity_loss_intervals(_me(spark, root, fmt))
 
@@ -542,6 +589,28 @@ SELECT sum(CASE WHEN down THEN capacity_cpu * span ELSE 0.0 END) AS lost_capacit
 FROM s
 """
 
+MACHINE_DOWN_INTERVALS_SQL = """
+WITH e AS (SELECT * FROM machine_events WHERE machine_id IS NOT NULL AND event_time IS NOT NULL
+           AND event_time <> 9223372036854775807),
+i AS (SELECT machine_id, event_time,
+             CASE WHEN count(*) FILTER (WHERE event_type = 0) > 0 THEN true
+                  WHEN count(*) FILTER (WHERE event_type = 1) > 0 THEN false END AS st,
+             max(capacity_cpu) AS cap
+      FROM e GROUP BY 1, 2),
+s AS (SELECT machine_id, event_time,
+             last_value(st IGNORE NULLS) OVER w AS up,
+             last_value(cap IGNORE NULLS) OVER w AS capacity_cpu
+      FROM i WINDOW w AS (PARTITION BY machine_id ORDER BY event_time
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+c AS (SELECT *, lag(up) OVER (PARTITION BY machine_id ORDER BY event_time) AS prev
+      FROM s WHERE up IS NOT NULL),
+d AS (SELECT *, lead(event_time) OVER (PARTITION BY machine_id ORDER BY event_time) AS down_end
+      FROM c WHERE prev IS NULL OR prev <> up)
+SELECT machine_id, event_time AS down_start, down_end, down_end - event_time AS duration_us,
+       capacity_cpu
+FROM d WHERE NOT up
+"""
+
 # Brute force over every (machine, hour) pair: fine for a test oracle.
 CLUSTER_CAPACITY_OVER_TIME_SQL = f"""
 WITH h AS (SELECT range * 3600000000 AS hour_start FROM range({N_HOURS})),
