@@ -5,7 +5,8 @@
 
 ``trace_root`` holds ``<table>.parquet`` (or raw ``<table>/part-*.csv.gz``
 folders with ``--fmt csv``). Set ``--master`` for a local run; on a cluster,
-submit with ``spark-submit -m tracelens`` and the cluster's own settings.
+ship the package with ``--py-files`` and submit this file with
+``spark-submit`` and the cluster's own settings.
 """
 
 from __future__ import annotations
