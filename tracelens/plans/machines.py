@@ -197,6 +197,7 @@ def machine_down_intervals(me: DataFrame) -> DataFrame:
     """
     at_instant = (
         me.where(F.col("machine_id").isNotNull() & real_time("event_time"))
+        .repartition("machine_id")
         .groupBy("machine_id", "event_time")
         .agg(
             F.when(F.count_if(_type() == schemas.MACHINE_ADD) > 0, F.lit(True))
@@ -245,10 +246,12 @@ def machine_up_segments(me: DataFrame) -> DataFrame:
     Rows at one instant are folded first (an add at that instant wins over a
     remove; the largest capacity wins), then state is carried forward per
     machine and sampled at hour starts: the state at hour ``h`` is the one
-    after the last instant ``<= h``.
+    after the last instant ``<= h``. One hash partitioning by machine serves
+    both the fold and the per-machine window.
     """
     at_instant = (
         me.where(F.col("machine_id").isNotNull() & real_time("event_time"))
+        .repartition("machine_id")
         .groupBy("machine_id", "event_time")
         .agg(
             F.when(F.count_if(_type() == schemas.MACHINE_ADD) > 0, F.lit(True))
@@ -286,29 +289,53 @@ def _hours(spark: SparkSession) -> DataFrame:
     )
 
 
+# Capacities are summed as exact decimals so that adding and later removing
+# a machine's capacity returns the running total exactly to where it was.
+_EXACT = "decimal(38,18)"
+
+
 def cluster_capacity_over_time(spark: SparkSession, me: DataFrame) -> DataFrame:
     """Machines up and their total CPU capacity at every trace hour start.
 
-    Each machine's up segments expand to the hours they cover (at most the
-    trace's 697 hours per machine; the machine table does not grow with
-    data), then one small aggregate per hour.
+    Each up segment of a machine contributes +1 machine and +capacity at
+    its first hour and the reverse at its end, so the work grows with the
+    number of state changes, not machines × hours. A running sum over the
+    trace's hours (697 rows, one ordered pass) turns the changes into
+    totals.
     """
-    up = machine_up_segments(me).where(F.col("up"))
-    per_hour = split_over_buckets(
-        up, "hour_from", "hour_to", schemas.HOUR_US, 0, LAST_HOUR + schemas.HOUR_US,
-        bucket="hour_start",
+    end = LAST_HOUR + schemas.HOUR_US
+    seg = (
+        machine_up_segments(me)
+        .where(F.col("up"))
+        .select(
+            F.greatest("hour_from", F.lit(0)).alias("a"),
+            F.least("hour_to", F.lit(end)).alias("b"),
+            F.coalesce(F.col("capacity_cpu").cast(_EXACT), F.lit(0).cast(_EXACT)).alias("cap"),
+        )
+        .where(F.col("b") > F.col("a"))
     )
-    counts = per_hour.groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias("n_machines_up"),
-        F.sum("capacity_cpu").alias("capacity_cpu_up"),
+    both_ends = F.explode(
+        F.array(
+            F.struct(F.col("a").alias("h"), F.lit(1).alias("n"), F.col("cap").alias("c")),
+            F.struct(F.col("b").alias("h"), F.lit(-1).alias("n"), (-F.col("cap")).alias("c")),
+        )
+    ).alias("d")
+    changes = (
+        seg.select(both_ends)
+        .select(F.col("d.h").alias("hour_start"), F.col("d.n").alias("dn"), F.col("d.c").alias("dc"))
+        .where(F.col("hour_start") < F.lit(end))
+        .groupBy("hour_start")
+        .agg(F.sum("dn").alias("dn"), F.sum("dc").alias("dc"))
     )
+    running = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         _hours(spark)
-        .join(counts, "hour_start", "left")
+        .join(changes, "hour_start", "left")
         .select(
             "hour_start",
-            F.coalesce("n_machines_up", F.lit(0)).cast("long").alias("n_machines_up"),
-            F.coalesce("capacity_cpu_up", F.lit(0.0)).alias("capacity_cpu_up"),
+            F.sum(F.coalesce("dn", F.lit(0))).over(running).cast("long").alias("n_machines_up"),
+            F.sum(F.coalesce("dc", F.lit(0).cast(_EXACT))).over(running).cast("double")
+            .alias("capacity_cpu_up"),
         )
         .orderBy("hour_start")
     )
