@@ -53,6 +53,16 @@ def test_constraint_operators_by_hand(spark):
             (1, 100, 4, 0, "gpu", None),
             (0, 100, 4, 0, "rack", "7"),
             (1, 100, 5, 1, "rack", "7"),
+            (1, 100, 6, 0, "gpu", None),
+            (1, 100, 6, 1, "rack", "x"),
+            (1, 100, 7, 1, "rack", "7"),
+            (1, 100, 7, 1, "gpu", None),
+            (1, 100, 8, 2, "rack", "8"),
+            (1, 100, 8, 0, "rack", None),
+            (1, 100, 9, 5, "rack", "7"),
+            (1, 100, 10, 0, "rack", "7"),
+            (1, 100, 10, 3, "rack", "6"),
+            (1, 100, 10, 3, "rack", "6"),
         ],
         schemas.schema(schemas.TASK_CONSTRAINTS),
     )
@@ -61,4 +71,7 @@ def test_constraint_operators_by_hand(spark):
         for r in pl.constrained_task_candidates(tc, ma, me).collect()
     }
     # Machines up: 1 (rack 7), 2 (rack 9, gpu deleted), 3 (gpu, rack "x").
-    assert got == {0: (1, 1), 1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (1, 1), 5: (1, 2)}
+    assert got == {
+        0: (1, 1), 1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (1, 1), 5: (1, 2),
+        6: (2, 0), 7: (2, 1), 8: (2, 1), 9: (1, 0), 10: (2, 1),
+    }

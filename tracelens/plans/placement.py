@@ -114,80 +114,141 @@ def _as_long(c: Column) -> Column:
     return c.try_cast("long")
 
 
+def _satisfies(op: Column, value: Column, mvalue: Column, present: Column) -> Column:
+    """Whether a machine meets one constraint; ``present`` says whether the
+    machine has the attribute at all. Unknown operators are never met."""
+    return F.coalesce(
+        F.when(op == schemas.OP_EQUAL, present & (value.isNull() | (mvalue == value)))
+        .when(
+            op == schemas.OP_NOT_EQUAL,
+            ~present | (value.isNotNull() & (mvalue.isNull() | (mvalue != value))),
+        )
+        .when(op == schemas.OP_LESS_THAN, present & (_as_long(mvalue) < _as_long(value)))
+        .when(op == schemas.OP_GREATER_THAN, present & (_as_long(mvalue) > _as_long(value))),
+        F.lit(False),
+    )
+
+
+_C = ["op", "name", "value"]
+
+
+def _join_constraint(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on (op, name, value) with NULL values matching each other."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in _C else F.col(c) for c in right.columns])
+    cond = (
+        (F.col("op") == F.col("_r_op"))
+        & (F.col("name") == F.col("_r_name"))
+        & F.col("value").eqNullSafe(F.col("_r_value"))
+    )
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in _C])
+
+
 def constrained_task_candidates(
     tc: DataFrame, ma: DataFrame, me: DataFrame
 ) -> DataFrame:
     """For each constrained task, how many machines up at trace end satisfy
     all of its constraints.
 
-    Tasks sharing a constraint set are evaluated once per set. Positive
-    constraints (equal, less than, greater than) are matched by an
-    equi-join on attribute name with the up machines' current attributes,
-    producing only the (set, machine) pairs that satisfy them. A
-    not-equal constraint is handled through its violators (machines holding
-    the attribute with that value, or at all when the value is NULL), which
-    are removed from the candidates. No task × machine product is formed.
+    Work is done per distinct constraint and per distinct constraint set,
+    never per task. The machines meeting each distinct constraint that
+    requires an attribute (equal, less than, greater than) come from an
+    equi-join on attribute name. A set with such constraints draws its
+    candidates from its most selective one only; they are then checked
+    against the set's other constraints. A set of not-equal constraints
+    starts from every up machine and removes the violators. A set with one
+    such constraint needs only a count. No task × machine product is
+    formed.
     """
     sets = task_constraint_sets(tc)
     distinct_sets = sets.select("cset").distinct()
-    constraints = distinct_sets.select(
-        "cset",
-        F.size("cset").alias("n_constraints"),
-        F.explode("cset").alias("c"),
-    ).select(
-        "cset",
-        "n_constraints",
-        F.col("c.op").alias("op"),
-        F.col("c.name").alias("name"),
-        F.col("c.value").alias("value"),
+    constraints = distinct_sets.select("cset", F.explode("cset").alias("c")).select(
+        "cset", *[F.col(f"c.{k}").alias(k) for k in _C]
     )
     up = machine_current_state(me).where(F.col("is_up")).select("machine_id")
     attrs = (
         attribute_state_view(attribute_state_partial(ma))
         .join(up, "machine_id", "left_semi")
-        .select("machine_id", F.col("attribute_name").alias("name"), F.col("attribute_value").alias("mvalue"))
+        .select(
+            "machine_id",
+            F.col("attribute_name").alias("name"),
+            F.col("attribute_value").alias("mvalue"),
+        )
     )
     n_up = up.agg(F.count(F.lit(1))).scalar()
-
-    # Every operator but not-equal must be matched; an unknown one never is.
-    positive = F.col("op") != schemas.OP_NOT_EQUAL
-    pos = constraints.where(positive)
-    n_pos = pos.groupBy("cset").agg(F.count(F.lit(1)).alias("n_pos"))
-    cv, mv = F.col("value"), F.col("mvalue")
-    sat = (
-        F.when(F.col("op") == schemas.OP_EQUAL, cv.isNull() | (mv == cv))
-        .when(F.col("op") == schemas.OP_LESS_THAN, _as_long(mv) < _as_long(cv))
-        .when(F.col("op") == schemas.OP_GREATER_THAN, _as_long(mv) > _as_long(cv))
+    kinds = constraints.select(*_C).distinct()
+    present = F.lit(True)
+
+    # Machines meeting each distinct constraint that needs the attribute.
+    needs = kinds.where(F.col("op") != schemas.OP_NOT_EQUAL)
+    meets = needs.join(attrs, "name", "inner").where(
+        _satisfies(F.col("op"), F.col("value"), F.col("mvalue"), present)
+    ).select(*_C, "machine_id")
+    n_meets = meets.groupBy(*_C).agg(F.count(F.lit(1)).alias("n_meet"))
+
+    # Each set's most selective such constraint (fewest machines meeting it).
+    pos = constraints.where(F.col("op") != schemas.OP_NOT_EQUAL)
+    ranked = _join_constraint(pos, n_meets, "left").select(
+        "cset", *_C, F.coalesce(F.col("n_meet"), F.lit(0)).alias("n_meet")
     )
-    pos_hits = (
-        pos.join(attrs, "name", "inner")
-        .where(F.coalesce(sat, F.lit(False)))
+    pivot = ranked.groupBy("cset").agg(
+        F.min(F.struct("n_meet", *_C)).alias("p")
+    ).select("cset", *[F.col(f"p.{k}").alias(k) for k in _C])
+    candidates = _join_constraint(pivot, meets, "inner").select("cset", "machine_id")
+    # Check every constraint of the set on each candidate machine.
+    checks = (
+        candidates.join(constraints, "cset", "inner")
+        .join(
+            attrs.withColumn("_has", F.lit(True)),
+            ["machine_id", "name"],
+            "left",
+        )
         .groupBy("cset", "machine_id")
-        .agg(F.count(F.lit(1)).alias("hits"))
+        .agg(
+            F.bool_and(
+                _satisfies(
+                    F.col("op"), F.col("value"), F.col("mvalue"), F.coalesce(F.col("_has"), F.lit(False))
+                )
+            ).alias("ok")
+        )
     )
-    violators = (
-        constraints.where(F.col("op") == schemas.OP_NOT_EQUAL)
+    with_pos = checks.where(F.col("ok")).groupBy("cset").agg(
+        F.count(F.lit(1)).alias("n_candidates")
+    )
+
+    # Sets made only of not-equal constraints: every up machine but violators.
+    neg_sets = distinct_sets.join(pivot, "cset", "left_anti")
+    neg = constraints.join(neg_sets, "cset", "left_semi")
+    violates = (
+        kinds.where(F.col("op") == schemas.OP_NOT_EQUAL)
         .join(attrs, "name", "inner")
-        .where(cv.isNull() | (mv == cv))
-        .select("cset", "machine_id")
-        .distinct()
+        .where(F.col("value").isNull() | (F.col("mvalue") == F.col("value")))
+        .select(*_C, "machine_id")
+    )
+    single = neg_sets.where(F.size("cset") == 1)
+    single_c = single.select("cset", F.col("cset")[0].alias("c")).select(
+        "cset", *[F.col(f"c.{k}").alias(k) for k in _C]
+    )
+    n_viol = violates.groupBy(*_C).agg(F.count(F.lit(1)).alias("n_viol"))
+    single_n = _join_constraint(single_c, n_viol, "left").select(
+        "cset", (n_up - F.coalesce(F.col("n_viol"), F.lit(0))).alias("n_candidates")
     )
-    with_pos = (
-        pos_hits.join(n_pos, "cset", "inner")
-        .where(F.col("hits") == F.col("n_pos"))
+    multi = neg.join(single, "cset", "left_anti")
+    multi_viol = (
+        _join_constraint(multi, violates, "inner")
         .select("cset", "machine_id")
-        .join(violators, ["cset", "machine_id"], "left_anti")
+        .distinct()
         .groupBy("cset")
-        .agg(F.count(F.lit(1)).alias("n_candidates"))
+        .agg(F.count(F.lit(1)).alias("n_viol"))
     )
-    only_neg = (
-        distinct_sets.join(n_pos, "cset", "left_anti")
-        .join(violators.groupBy("cset").agg(F.count(F.lit(1)).alias("n_viol")), "cset", "left")
+    multi_n = (
+        multi.select("cset")
+        .distinct()
+        .join(multi_viol, "cset", "left")
         .select("cset", (n_up - F.coalesce(F.col("n_viol"), F.lit(0))).alias("n_candidates"))
     )
+
     per_set = (
-        distinct_sets.join(n_pos, "cset", "left")
-        .join(with_pos.unionByName(only_neg), "cset", "left")
+        distinct_sets.join(with_pos.unionByName(single_n).unionByName(multi_n), "cset", "left")
         .select("cset", F.coalesce(F.col("n_candidates"), F.lit(0)).cast("long").alias("n_candidates"))
     )
     return sets.join(per_set, "cset", "inner").select(
