@@ -16,6 +16,7 @@ CASES = [
     (ev.task_final_state_job, ev.TASK_FINAL_STATE_SQL),
     (ev.task_scheduling_delay_job, ev.TASK_SCHEDULING_DELAY_SQL),
     (ev.task_resubmission_gap_job, ev.TASK_RESUBMISSION_GAP_SQL),
+    (ev.user_eviction_exposure_job, ev.USER_EVICTION_EXPOSURE_SQL),
 ]
 
 

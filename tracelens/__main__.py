@@ -54,6 +54,7 @@ ANALYSES = {
     "task_final_state": evictions.task_final_state_job,
     "task_scheduling_delay": evictions.task_scheduling_delay_job,
     "task_resubmission_gap": evictions.task_resubmission_gap_job,
+    "user_eviction_exposure": evictions.user_eviction_exposure_job,
     "task_requests": usage.task_requests_job,
     "task_consumption": usage.task_consumption_job,
     "request_vs_usage": usage.request_vs_usage_job,

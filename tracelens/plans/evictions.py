@@ -176,6 +176,37 @@ def hourly_event_counts(te: DataFrame) -> DataFrame:
     )
 
 
+def user_eviction_exposure(te: DataFrame) -> DataFrame:
+    """Per user: scheduled tasks, how many were ever evicted, and their
+    priorities.
+
+    A task belongs to its smallest non-NULL user name; it counts when it has
+    a schedule row. ``mean_priority`` averages each such task's highest
+    priority. Tasks reduce to one row each before the per-user aggregate, so
+    a user owning a large share of the log is pre-aggregated map-side.
+    """
+    per_task = (
+        te.where(not_null(*TASK_KEY, "event_type"))
+        .groupBy(*TASK_KEY)
+        .agg(
+            F.min("user_name").alias("user_name"),
+            F.max((_type() == schemas.SCHEDULE).cast("int")).alias("scheduled"),
+            F.max((_type() == schemas.EVICT).cast("int")).alias("evicted"),
+            F.max("priority").alias("priority"),
+        )
+        .where((F.col("scheduled") == 1) & F.col("user_name").isNotNull())
+    )
+    return (
+        per_task.groupBy("user_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_scheduled_tasks"),
+            F.sum("evicted").cast("long").alias("n_evicted_tasks"),
+            F.avg("priority").alias("mean_priority"),
+        )
+        .withColumn("eviction_share", ratio("n_evicted_tasks", "n_scheduled_tasks"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Task life cycles
 
@@ -324,6 +355,10 @@ def task_final_state_job(spark: SparkSession, root: str, fmt: str = "parquet") -
     return task_final_state(_task_events(spark, root, fmt))
 
 
+def user_eviction_exposure_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return user_eviction_exposure(_task_events(spark, root, fmt))
+
+
 def task_resubmission_gap_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return task_resubmission_gap(_task_events(spark, root, fmt))
 
@@ -452,3 +487,17 @@ FROM e a LEFT JOIN e b ON b.job_id = a.job_id AND b.task_index = a.task_index
 WHERE a.event_type IN (2, 3)
 GROUP BY a.job_id, a.task_index, a.event_time, a.event_type
 """
+
+USER_EVICTION_EXPOSURE_SQL = """
+WITH t AS (
+  SELECT job_id, task_index, min(user_name) AS user_name,
+         max(CASE WHEN event_type = 1 THEN 1 ELSE 0 END) AS scheduled,
+         max(CASE WHEN event_type = 2 THEN 1 ELSE 0 END) AS evicted,
+         max(priority) AS priority
+  FROM task_events
+  WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND event_type IS NOT NULL
+  GROUP BY 1, 2)
+SELECT user_name, count(*) AS n_scheduled_tasks, CAST(sum(evicted) AS BIGINT) AS n_evicted_tasks,
+       avg(priority) AS mean_priority, sum(evicted) / count(*) AS eviction_share
+FROM t WHERE scheduled = 1 AND user_name IS NOT NULL GROUP BY user_name
+"""
