@@ -17,6 +17,7 @@ CASES = [
     (ev.task_scheduling_delay_job, ev.TASK_SCHEDULING_DELAY_SQL),
     (ev.task_resubmission_gap_job, ev.TASK_RESUBMISSION_GAP_SQL),
     (ev.user_eviction_exposure_job, ev.USER_EVICTION_EXPOSURE_SQL),
+    (ev.priority_class_mix_per_hour_job, ev.PRIORITY_CLASS_MIX_PER_HOUR_SQL),
 ]
 
 

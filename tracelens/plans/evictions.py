@@ -10,7 +10,7 @@ the log across many reducers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracelens import schemas
@@ -309,6 +309,92 @@ def task_resubmission_gap(te: DataFrame) -> DataFrame:
     )
 
 
+# Last hour start not after the trace end, as for the hourly machine views.
+_LAST_HOUR = schemas.TRACE_END - schemas.TRACE_END % schemas.HOUR_US
+
+
+def _ceil_hour(c: Column) -> Column:
+    up = c + F.lit(schemas.HOUR_US - 1)
+    return up - F.pmod(up, F.lit(schemas.HOUR_US))
+
+
+def priority_class_mix_per_hour(te: DataFrame) -> DataFrame:
+    """Tasks running at each trace hour start, by priority and scheduling
+    class.
+
+    A task's state at hour ``h`` is its latest row at or before ``h``
+    (greatest time, then largest type, then largest priority and class); it
+    is running when that row is a schedule or an update-running, and it
+    counts under that row's priority and class. Each running stretch adds +1 at its first hour and -1 after
+    its last, and a running sum over the trace hours per (priority, class)
+    gives the counts. Hours with no running task in a group are left out.
+    """
+    rows = (
+        te.where(not_null(*TASK_KEY, "event_type") & real_time("event_time"))
+        .select(*TASK_KEY, "event_time", "event_type", "priority", "scheduling_class")
+        .distinct()
+    )
+    w = Window.partitionBy(*TASK_KEY).orderBy(
+        "event_time", "event_type", F.col("priority").asc_nulls_first(),
+        F.col("scheduling_class").asc_nulls_first(),
+    )
+    stretches = rows.withColumn("_next", F.lead("event_time").over(w)).where(
+        _type().isin(schemas.SCHEDULE, schemas.UPDATE_RUNNING)
+    )
+    end = _LAST_HOUR + schemas.HOUR_US
+    start_h = _ceil_hour(F.col("event_time"))
+    stop_h = F.least(F.coalesce(_ceil_hour(F.col("_next")), F.lit(end)), F.lit(end))
+    spans = stretches.select(
+        "priority", "scheduling_class", start_h.alias("a"), stop_h.alias("b")
+    ).where(F.col("b") > F.col("a"))
+    both_ends = F.explode(
+        F.array(
+            F.struct(F.col("a").alias("h"), F.lit(1).alias("d")),
+            F.struct(F.col("b").alias("h"), F.lit(-1).alias("d")),
+        )
+    ).alias("x")
+    changes = (
+        spans.select("priority", "scheduling_class", both_ends)
+        .select("priority", "scheduling_class", F.col("x.h").alias("hour_start"), F.col("x.d").alias("d"))
+        .where(F.col("hour_start") < F.lit(end))
+        .groupBy("priority", "scheduling_class", "hour_start")
+        .agg(F.sum("d").alias("d"))
+    )
+    hours = changes.select("priority", "scheduling_class").distinct().select(
+        "priority",
+        "scheduling_class",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_LAST_HOUR), F.lit(schemas.HOUR_US))).alias(
+            "hour_start"
+        ),
+    )
+    running = (
+        Window.partitionBy("priority", "scheduling_class")
+        .orderBy("hour_start")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    # NULL priorities and classes form groups of their own: match null-safely.
+    ch = changes.select(
+        F.col("priority").alias("_p"),
+        F.col("scheduling_class").alias("_c"),
+        F.col("hour_start").alias("_h"),
+        "d",
+    )
+    grid = hours.join(
+        ch,
+        F.col("priority").eqNullSafe(F.col("_p"))
+        & F.col("scheduling_class").eqNullSafe(F.col("_c"))
+        & (F.col("hour_start") == F.col("_h")),
+        "left",
+    )
+    counts = grid.select(
+        "hour_start",
+        "priority",
+        "scheduling_class",
+        F.sum(F.coalesce("d", F.lit(0))).over(running).cast("long").alias("n_running"),
+    )
+    return counts.where(F.col("n_running") > 0)
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, root) entry points
 
@@ -359,6 +445,12 @@ def user_eviction_exposure_job(spark: SparkSession, root: str, fmt: str = "parqu
     return user_eviction_exposure(_task_events(spark, root, fmt))
 
 
+def priority_class_mix_per_hour_job(
+    spark: SparkSession, root: str, fmt: str = "parquet"
+) -> DataFrame:
+    return priority_class_mix_per_hour(_task_events(spark, root, fmt))
+
+
 def task_resubmission_gap_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return task_resubmission_gap(_task_events(spark, root, fmt))
 
@@ -501,3 +593,20 @@ SELECT user_name, count(*) AS n_scheduled_tasks, CAST(sum(evicted) AS BIGINT) AS
        avg(priority) AS mean_priority, sum(evicted) / count(*) AS eviction_share
 FROM t WHERE scheduled = 1 AND user_name IS NOT NULL GROUP BY user_name
 """
+
+# Brute force over every (task, hour) pair: fine for a test oracle.
+PRIORITY_CLASS_MIX_PER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT job_id, task_index, event_time, event_type, priority, scheduling_class
+           FROM task_events
+           WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND event_type IS NOT NULL
+             AND event_time IS NOT NULL AND event_time <> 9223372036854775807),
+h AS (SELECT range * 3600000000 AS hour_start FROM range(697)),
+s AS (SELECT h.hour_start, e.job_id, e.task_index,
+             arg_max((e.event_type, e.priority, e.scheduling_class),
+                     (e.event_time, e.event_type, coalesce(e.priority, -1),
+                      coalesce(e.scheduling_class, -1))) AS r
+      FROM h JOIN e ON e.event_time <= h.hour_start
+      GROUP BY 1, 2, 3)
+SELECT hour_start, r[2] AS priority, r[3] AS scheduling_class, count(*) AS n_running
+FROM s WHERE r[1] IN (1, 8) GROUP BY 1, 2, 3
+"""
