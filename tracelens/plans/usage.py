@@ -88,17 +88,28 @@ def usage_by_request(te: DataFrame, tu: DataFrame) -> DataFrame:
 
     One row per (resource, request): resource ``memory`` averages the
     per-task memory totals per requested memory value, ``cpu`` the CPU
-    totals per requested CPU value. No binning.
+    totals per requested CPU value. No binning. Each task row is emitted
+    once per resource, so the per-task join runs once.
     """
-    joined = request_vs_usage(te, tu)
-    memory = joined.groupBy(F.col("memory_request").alias("request")).agg(
-        F.avg("total_memory_usage").alias("avg_usage")
-    )
-    cpu = joined.groupBy(F.col("cpu_request").alias("request")).agg(
-        F.avg("total_cpu_usage").alias("avg_usage")
-    )
-    return memory.select(F.lit("memory").alias("resource"), "request", "avg_usage").unionByName(
-        cpu.select(F.lit("cpu").alias("resource"), "request", "avg_usage")
+    both = F.explode(
+        F.array(
+            F.struct(
+                F.lit("memory").alias("resource"),
+                F.col("memory_request").alias("request"),
+                F.col("total_memory_usage").alias("usage"),
+            ),
+            F.struct(
+                F.lit("cpu").alias("resource"),
+                F.col("cpu_request").alias("request"),
+                F.col("total_cpu_usage").alias("usage"),
+            ),
+        )
+    ).alias("r")
+    return (
+        request_vs_usage(te, tu)
+        .select(both)
+        .groupBy(F.col("r.resource").alias("resource"), F.col("r.request").alias("request"))
+        .agg(F.avg("r.usage").alias("avg_usage"))
     )
 
 
