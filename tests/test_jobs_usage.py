@@ -39,6 +39,7 @@ CASES = [
     (us.usage_rows_per_machine_job, us.USAGE_ROWS_PER_MACHINE_SQL),
     (us.usage_rows_per_task_job, us.USAGE_ROWS_PER_TASK_SQL),
     (us.daily_cluster_summary_job, us.DAILY_CLUSTER_SUMMARY_SQL),
+    (us.job_request_efficiency_job, us.JOB_REQUEST_EFFICIENCY_SQL),
 ]
 
 

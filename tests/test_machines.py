@@ -16,6 +16,7 @@ CASES = [
     (mc.machine_current_state_job, mc.MACHINE_CURRENT_STATE_SQL),
     (mc.machine_current_attributes_job, mc.MACHINE_CURRENT_ATTRIBUTES_SQL),
     (mc.machine_down_intervals_job, mc.MACHINE_DOWN_INTERVALS_SQL),
+    (mc.attribute_churn_per_day_job, mc.ATTRIBUTE_CHURN_PER_DAY_SQL),
 ]
 
 
@@ -106,3 +107,19 @@ def test_empty_loss_is_null(spark):
 def test_down_intervals_by_hand(micro):
     got = sorted(tuple(r) for r in mc.machine_down_intervals(micro).collect())
     assert got == [(2, 100, 300, 200, 0.5), (3, 600, None, None, 1.0), (5, 500, 700, 200, 0.5)]
+
+
+def test_attribute_churn_by_hand(spark):
+    rows = [
+        (0, 1, "a", "1", False),
+        (5, 1, "a", "1", False),
+        (10, 1, "a", "2", False),
+        (20, 1, "a", None, True),
+        (20, 1, "a", None, True),
+        (30, 1, "a", None, True),
+        (schemas.DAY_US + 1, 1, "a", "3", False),
+        (0, 2, "a", None, True),
+    ]
+    ma = spark.createDataFrame(rows, schemas.schema(schemas.MACHINE_ATTRIBUTES))
+    got = sorted(tuple(r) for r in mc.attribute_churn_per_day(ma).collect())
+    assert got == [("a", 0, 1, 1, 1), ("a", 1, 1, 0, 0)]

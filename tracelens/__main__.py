@@ -23,6 +23,7 @@ ANALYSES = {
     "maintenance_capacity_loss": machines.maintenance_capacity_loss_job,
     "capacity_loss_intervals": machines.capacity_loss_intervals_job,
     "machine_down_intervals": machines.machine_down_intervals_job,
+    "attribute_churn_per_day": machines.attribute_churn_per_day_job,
     "cluster_capacity_over_time": machines.cluster_capacity_over_time_job,
     "cluster_load_vs_capacity": machines.cluster_load_vs_capacity_job,
     "machine_current_state": machines.machine_current_state_job,
@@ -68,6 +69,7 @@ ANALYSES = {
     "memory_overrun_tasks": usage.memory_overrun_tasks_job,
     "task_cpu_seconds": usage.task_cpu_seconds_job,
     "job_resource_totals": usage.job_resource_totals_job,
+    "job_request_efficiency": usage.job_request_efficiency_job,
     "user_usage_summary": usage.user_usage_summary_job,
     "top_users_by_cpu": usage.top_users_by_cpu_job,
     "top_jobs_by_usage_rows": usage.top_jobs_by_usage_rows_job,

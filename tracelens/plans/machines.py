@@ -481,6 +481,50 @@ def machine_current_attributes(ma: DataFrame) -> DataFrame:
     return attribute_state_view(attribute_state_partial(ma))
 
 
+def attribute_churn_per_day(ma: DataFrame) -> DataFrame:
+    """Per attribute name and trace day: attributes set, changed and deleted.
+
+    Each (machine, attribute) timeline is ordered by time (a deletion last
+    at a tie, then by value). A row is ``set`` when the attribute was
+    absent or deleted before it, ``changed`` when it replaces a different
+    value, ``deleted`` when it deletes a present attribute; repeats of the
+    current state count as nothing. Repeated rows count once.
+    """
+    rows = (
+        ma.where(
+            not_null("event_time", "machine_id", "attribute_name", "attribute_deleted")
+            & real_time("event_time")
+        )
+        .select("machine_id", "attribute_name", "event_time", "attribute_deleted", "attribute_value")
+        .distinct()
+    )
+    w = Window.partitionBy("machine_id", "attribute_name").orderBy(
+        "event_time", "attribute_deleted", F.col("attribute_value").asc_nulls_first()
+    )
+    prev_present = F.coalesce(~F.lag("attribute_deleted").over(w), F.lit(False))
+    prev_value = F.lag("attribute_value").over(w)
+    marked = rows.select(
+        "attribute_name",
+        F.floor(F.col("event_time") / F.lit(schemas.DAY_US)).cast("long").alias("day"),
+        F.when(~F.col("attribute_deleted") & ~prev_present, F.lit("set"))
+        .when(
+            ~F.col("attribute_deleted") & prev_present & ~F.col("attribute_value").eqNullSafe(prev_value),
+            F.lit("changed"),
+        )
+        .when(F.col("attribute_deleted") & prev_present, F.lit("deleted"))
+        .alias("kind"),
+    )
+    return (
+        marked.where(F.col("kind").isNotNull())
+        .groupBy("attribute_name", "day")
+        .agg(
+            F.count_if(F.col("kind") == "set").alias("n_set"),
+            F.count_if(F.col("kind") == "changed").alias("n_changed"),
+            F.count_if(F.col("kind") == "deleted").alias("n_deleted"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Jobs: (spark, root) entry points
 
@@ -519,6 +563,10 @@ def maintenance_capacity_loss_job(
     return maintenance_capacity_loss(_me(spark, root, fmt))
 
 
+def attribute_churn_per_day_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return attribute_churn_per_day(read_table(spark, root, schemas.MACHINE_ATTRIBUTES, fmt))
+
+
 def machine_down_intervals_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return machine_down_intervals(_me(spark, root, fmt))
 
@@ -702,3 +750,26 @@ WITH d AS (
 SELECT machine_id, attribute_name, r[2] AS attribute_value, r[3] AS set_time
 FROM d WHERE NOT r[1]
 """
+
+ATTRIBUTE_CHURN_PER_DAY_SQL = """
+WITH r AS (SELECT DISTINCT machine_id, attribute_name, event_time, attribute_deleted, attribute_value
+           FROM machine_attributes
+           WHERE event_time IS NOT NULL AND machine_id IS NOT NULL AND attribute_name IS NOT NULL
+             AND attribute_deleted IS NOT NULL AND event_time <> 9223372036854775807),
+p AS (SELECT *,
+             lag(attribute_deleted) OVER w AS prev_deleted,
+             lag(attribute_value) OVER w AS prev_value,
+             row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY machine_id, attribute_name
+                          ORDER BY event_time, attribute_deleted, attribute_value NULLS FIRST)),
+k AS (SELECT attribute_name, event_time // 86400000000 AS day,
+             CASE WHEN NOT attribute_deleted AND (rn = 1 OR prev_deleted) THEN 'set'
+                  WHEN NOT attribute_deleted AND rn > 1 AND NOT prev_deleted
+                       AND attribute_value IS DISTINCT FROM prev_value THEN 'changed'
+                  WHEN attribute_deleted AND rn > 1 AND NOT prev_deleted THEN 'deleted' END AS kind
+      FROM p)
+SELECT attribute_name, day, count(*) FILTER (WHERE kind = 'set') AS n_set,
+       count(*) FILTER (WHERE kind = 'changed') AS n_changed,
+       count(*) FILTER (WHERE kind = 'deleted') AS n_deleted
+FROM k WHERE kind IS NOT NULL GROUP BY 1, 2
+"""

@@ -292,6 +292,47 @@ def job_resource_totals(tu: DataFrame) -> DataFrame:
     )
 
 
+def job_request_efficiency(te: DataFrame, tu: DataFrame) -> DataFrame:
+    """Per job: length-weighted CPU used against CPU requested while running.
+
+    A task's request is its largest CPU request; its running time is the
+    span of its distinct usage samples (first start to last end). Requested
+    CPU seconds = request × running time, summed over the job's tasks that
+    have both; efficiency = used / requested, NULL when nothing was
+    requested.
+    """
+    secs = sample_seconds()
+    used = (
+        distinct_samples_by_task(tu)
+        .groupBy(*TASK_KEY)
+        .agg(
+            F.sum(F.col("cpu_rate") * secs).alias("cpu_seconds"),
+            F.min("start_time").alias("first_start"),
+            F.max("end_time").alias("last_end"),
+        )
+    )
+    requested = (
+        te.where(not_null(*TASK_KEY, "cpu_request"))
+        .groupBy(*TASK_KEY)
+        .agg(F.max("cpu_request").alias("cpu_request"))
+    )
+    span = F.greatest(F.col("last_end") - F.col("first_start"), F.lit(0)).cast("double") / F.lit(
+        1_000_000.0
+    )
+    per_task = used.join(requested, TASK_KEY, "inner").select(
+        "job_id", "cpu_seconds", (F.col("cpu_request") * span).alias("requested")
+    )
+    return (
+        per_task.groupBy("job_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_tasks"),
+            F.coalesce(F.sum("cpu_seconds"), F.lit(0.0)).alias("cpu_seconds"),
+            F.sum("requested").alias("requested_cpu_seconds"),
+        )
+        .withColumn("efficiency", ratio("cpu_seconds", "requested_cpu_seconds"))
+    )
+
+
 def job_users(je: DataFrame) -> DataFrame:
     """A job's user: its smallest non-NULL user name (byte order)."""
     return (
@@ -591,6 +632,10 @@ def job_resource_totals_job(spark: SparkSession, root: str, fmt: str = "parquet"
     return job_resource_totals(_tu(spark, root, fmt))
 
 
+def job_request_efficiency_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return job_request_efficiency(_te(spark, root, fmt), _tu(spark, root, fmt))
+
+
 def user_usage_summary_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return user_usage_summary(_je(spark, root, fmt), _tu(spark, root, fmt))
 
@@ -822,3 +867,19 @@ SELECT d.day, coalesce(j.n, 0) AS jobs_submitted, coalesce(t.subs, 0) AS tasks_s
        coalesce(t.evs, 0) AS evictions, coalesce(c.cpu, 0.0) AS cpu_seconds
 FROM d LEFT JOIN j USING (day) LEFT JOIN t USING (day) LEFT JOIN c USING (day)
 """
+
+JOB_REQUEST_EFFICIENCY_SQL = f"""
+WITH u AS (SELECT job_id, task_index, sum(cpu_rate * {_SECS}) AS cpu_seconds,
+                  min(start_time) AS first_start, max(end_time) AS last_end
+           FROM {_DISTINCT_USAGE} GROUP BY 1, 2),
+r AS (SELECT job_id, task_index, max(cpu_request) AS cpu_request FROM task_events
+      WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND cpu_request IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT job_id, cpu_seconds,
+             cpu_request * greatest(last_end - first_start, 0) / 1000000.0 AS requested
+      FROM u JOIN r USING (job_id, task_index))
+SELECT job_id, count(*) AS n_tasks, coalesce(sum(cpu_seconds), 0.0) AS cpu_seconds,
+       sum(requested) AS requested_cpu_seconds,
+       CASE WHEN sum(requested) = 0 THEN NULL
+            ELSE coalesce(sum(cpu_seconds), 0.0) / sum(requested) END AS efficiency
+FROM t GROUP BY job_id
+"""
