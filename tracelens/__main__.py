@@ -94,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tracelens", description=__doc__.split("\n")[0])
     parser.add_argument("analysis", nargs="?", help="analysis name (see --list)")
     parser.add_argument("root", nargs="?", help="trace folder")
-    parser.add_argument("output", nargs="?", help="Parquet output path (replaced)")
+    parser.add_argument("output", nargs="?", help="Parquet output path (must not exist)")
     parser.add_argument("--fmt", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
     parser.add_argument("--list", action="store_true", help="list analyses and exit")
@@ -111,7 +111,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    ANALYSES[args.analysis](spark, args.root, args.fmt).write.mode("overwrite").parquet(args.output)
+    ANALYSES[args.analysis](spark, args.root, args.fmt).write.parquet(args.output)
     spark.stop()
     return 0
 

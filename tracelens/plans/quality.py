@@ -87,10 +87,10 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def dedup_task_events(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Write the task event log without exact repeated rows as a Parquet
-    table at ``out`` (replacing it) and return the written table."""
+    """Write the task event log without exact repeated rows as a new Parquet
+    table at ``out`` (which must not exist yet) and return the written table."""
     te = read_table(spark, root, schemas.TASK_EVENTS, fmt)
-    dedup_rows(te).write.mode("overwrite").parquet(out)
+    dedup_rows(te).write.parquet(out)
     return spark.read.parquet(out)
 
 

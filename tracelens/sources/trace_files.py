@@ -140,11 +140,11 @@ def ingest_trace_table(
     """Convert one table's raw part files into a typed Parquet table.
 
     Every line becomes one row (repeated lines kept), typed by position, with
-    ``mandatory_ok`` flagging rows that lack a mandatory field. The output is
-    replaced, and the written table is returned.
+    ``mandatory_ok`` flagging rows that lack a mandatory field. The output
+    must not exist yet; the written table is returned.
     """
     typed = with_mandatory_flag(read_trace_csv(spark, input_folder, table), table)
-    typed.write.mode("overwrite").parquet(output_path)
+    typed.write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 
