@@ -22,6 +22,7 @@ def _union_find(pairs, nodes):
 
 
 def test_small_graphs(spark):
+    # Graphs made up for the test.
     # A path, a triangle with a tail, a star whose centre is not the minimum,
     # an isolated node and a self loop.
     edges = [(5, 6), (6, 7), (7, 8), (1, 3), (2, 3), (3, 4), (4, 1), (20, 10), (20, 11), (20, 12), (30, 30)]

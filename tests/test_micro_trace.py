@@ -1,4 +1,5 @@
-"""Job and usage analyses on a trace small enough to work out by hand.
+"""Job and usage analyses on a trace made up for the test, small enough to
+work out by hand.
 
 Fractions are multiples of 1/8, so sums are exact in any order. Job J needs
 64 bits.

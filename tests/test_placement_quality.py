@@ -28,6 +28,7 @@ def test_dedup_task_events(spark, odd_root, scratch):
 
 
 def test_constraint_operators_by_hand(spark):
+    # Machines, attributes and constraints made up for the test.
     me = spark.createDataFrame(
         [(0, m, 0, "p", 0.5, 0.5) for m in (1, 2, 3, 4)] + [(5, 4, 1, "p", 0.5, 0.5)],
         schemas.schema(schemas.MACHINE_EVENTS),
