@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tracelens import schemas
 from tracelens.functions import (
     TASK_KEY,
-    floor_to,
     not_null,
     pearson,
     ratio,
