@@ -18,6 +18,7 @@ CASES = [
     (ev.task_resubmission_gap_job, ev.TASK_RESUBMISSION_GAP_SQL),
     (ev.user_eviction_exposure_job, ev.USER_EVICTION_EXPOSURE_SQL),
     (ev.priority_class_mix_per_hour_job, ev.PRIORITY_CLASS_MIX_PER_HOUR_SQL),
+    (ev.pending_tasks_per_hour_job, ev.PENDING_TASKS_PER_HOUR_SQL),
 ]
 
 

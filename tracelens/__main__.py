@@ -57,6 +57,7 @@ ANALYSES = {
     "task_resubmission_gap": evictions.task_resubmission_gap_job,
     "user_eviction_exposure": evictions.user_eviction_exposure_job,
     "priority_class_mix_per_hour": evictions.priority_class_mix_per_hour_job,
+    "pending_tasks_per_hour": evictions.pending_tasks_per_hour_job,
     "task_requests": usage.task_requests_job,
     "task_consumption": usage.task_consumption_job,
     "request_vs_usage": usage.request_vs_usage_job,

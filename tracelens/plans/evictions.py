@@ -318,35 +318,26 @@ def _ceil_hour(c: Column) -> Column:
     return up - F.pmod(up, F.lit(schemas.HOUR_US))
 
 
-def priority_class_mix_per_hour(te: DataFrame) -> DataFrame:
-    """Tasks running at each trace hour start, by priority and scheduling
-    class.
-
-    A task's state at hour ``h`` is its latest row at or before ``h``
-    (greatest time, then largest type, then largest priority and class); it
-    is running when that row is a schedule or an update-running, and it
-    counts under that row's priority and class. Each running stretch adds +1 at its first hour and -1 after
-    its last, and a running sum over the trace hours per (priority, class)
-    gives the counts. Hours with no running task in a group are left out.
+def _hourly_state_counts(rows: DataFrame, states: tuple[int, ...], groups: list[str]) -> DataFrame:
+    """Tasks in one of ``states`` at each trace hour start, per group.
+
+    ``rows`` are distinct task events with the ``groups`` columns. A task's
+    state at hour ``h`` is its latest row at or before ``h`` (greatest time,
+    then largest type, then largest group values); it counts under that
+    row's group values. Each stretch in a wanted state adds +1 at its first
+    hour and -1 after its last; a running sum over the trace hours per group
+    turns the changes into counts. Hours where a group has none are left out.
     """
-    rows = (
-        te.where(not_null(*TASK_KEY, "event_type") & real_time("event_time"))
-        .select(*TASK_KEY, "event_time", "event_type", "priority", "scheduling_class")
-        .distinct()
-    )
     w = Window.partitionBy(*TASK_KEY).orderBy(
-        "event_time", "event_type", F.col("priority").asc_nulls_first(),
-        F.col("scheduling_class").asc_nulls_first(),
-    )
-    stretches = rows.withColumn("_next", F.lead("event_time").over(w)).where(
-        _type().isin(schemas.SCHEDULE, schemas.UPDATE_RUNNING)
+        "event_time", "event_type", *[F.col(g).asc_nulls_first() for g in groups]
     )
+    stretches = rows.withColumn("_next", F.lead("event_time").over(w)).where(_type().isin(*states))
     end = _LAST_HOUR + schemas.HOUR_US
     start_h = _ceil_hour(F.col("event_time"))
     stop_h = F.least(F.coalesce(_ceil_hour(F.col("_next")), F.lit(end)), F.lit(end))
-    spans = stretches.select(
-        "priority", "scheduling_class", start_h.alias("a"), stop_h.alias("b")
-    ).where(F.col("b") > F.col("a"))
+    spans = stretches.select(*groups, start_h.alias("a"), stop_h.alias("b")).where(
+        F.col("b") > F.col("a")
+    )
     both_ends = F.explode(
         F.array(
             F.struct(F.col("a").alias("h"), F.lit(1).alias("d")),
@@ -354,45 +345,83 @@ def priority_class_mix_per_hour(te: DataFrame) -> DataFrame:
         )
     ).alias("x")
     changes = (
-        spans.select("priority", "scheduling_class", both_ends)
-        .select("priority", "scheduling_class", F.col("x.h").alias("hour_start"), F.col("x.d").alias("d"))
+        spans.select(*groups, both_ends)
+        .select(*groups, F.col("x.h").alias("hour_start"), F.col("x.d").alias("d"))
         .where(F.col("hour_start") < F.lit(end))
-        .groupBy("priority", "scheduling_class", "hour_start")
+        .groupBy(*groups, "hour_start")
         .agg(F.sum("d").alias("d"))
     )
-    hours = changes.select("priority", "scheduling_class").distinct().select(
-        "priority",
-        "scheduling_class",
+    hours = changes.select(*groups).distinct().select(
+        *groups,
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_LAST_HOUR), F.lit(schemas.HOUR_US))).alias(
             "hour_start"
         ),
     )
+    # NULL group values form groups of their own: match null-safely.
+    ch = changes.select(*[F.col(g).alias(f"_g_{g}") for g in groups], F.col("hour_start").alias("_h"), "d")
+    cond = F.col("hour_start") == F.col("_h")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
     running = (
-        Window.partitionBy("priority", "scheduling_class")
+        Window.partitionBy(*groups)
         .orderBy("hour_start")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    # NULL priorities and classes form groups of their own: match null-safely.
-    ch = changes.select(
-        F.col("priority").alias("_p"),
-        F.col("scheduling_class").alias("_c"),
-        F.col("hour_start").alias("_h"),
-        "d",
-    )
-    grid = hours.join(
-        ch,
-        F.col("priority").eqNullSafe(F.col("_p"))
-        & F.col("scheduling_class").eqNullSafe(F.col("_c"))
-        & (F.col("hour_start") == F.col("_h")),
-        "left",
-    )
-    counts = grid.select(
+    counts = hours.join(ch, cond, "left").select(
         "hour_start",
-        "priority",
-        "scheduling_class",
-        F.sum(F.coalesce("d", F.lit(0))).over(running).cast("long").alias("n_running"),
+        *groups,
+        F.sum(F.coalesce("d", F.lit(0))).over(running).cast("long").alias("n"),
+    )
+    return counts.where(F.col("n") > 0)
+
+
+def _task_rows(te: DataFrame, *extra: str) -> DataFrame:
+    return (
+        te.where(not_null(*TASK_KEY, "event_type") & real_time("event_time"))
+        .select(*TASK_KEY, "event_time", "event_type", *extra)
+        .distinct()
+    )
+
+
+def priority_class_mix_per_hour(te: DataFrame) -> DataFrame:
+    """Tasks running at each trace hour start, by priority and scheduling
+    class.
+
+    A task runs at hour ``h`` when its latest row at or before ``h``
+    (greatest time, then largest type, then largest priority and class) is a
+    schedule or an update-running; it counts under that row's priority and
+    class.
+    """
+    rows = _task_rows(te, "priority", "scheduling_class")
+    counts = _hourly_state_counts(
+        rows, (schemas.SCHEDULE, schemas.UPDATE_RUNNING), ["priority", "scheduling_class"]
+    )
+    return counts.select("hour_start", "priority", "scheduling_class", F.col("n").alias("n_running"))
+
+
+def pending_tasks_per_hour(te: DataFrame, tc: DataFrame) -> DataFrame:
+    """Tasks waiting to be scheduled at each trace hour start, and how many
+    of them carry placement constraints.
+
+    A task is pending at hour ``h`` when its latest row at or before ``h``
+    is a submit or an update-pending. A task is constrained when it has any
+    row in ``task_constraints``. Hours with no pending task are left out.
+    """
+    constrained = (
+        tc.where(not_null(*TASK_KEY)).select(*TASK_KEY).distinct().withColumn("constrained", F.lit(True))
+    )
+    rows = (
+        _task_rows(te)
+        .join(constrained, TASK_KEY, "left")
+        .withColumn("constrained", F.coalesce(F.col("constrained"), F.lit(False)))
+    )
+    counts = _hourly_state_counts(rows, (schemas.SUBMIT, schemas.UPDATE_PENDING), ["constrained"])
+    return counts.groupBy("hour_start").agg(
+        F.sum("n").alias("n_pending"),
+        F.coalesce(F.sum(F.when(F.col("constrained"), F.col("n"))), F.lit(0)).cast("long").alias(
+            "n_pending_constrained"
+        ),
     )
-    return counts.where(F.col("n_running") > 0)
 
 
 # --------------------------------------------------------------------------
@@ -451,6 +480,12 @@ def priority_class_mix_per_hour_job(
     return priority_class_mix_per_hour(_task_events(spark, root, fmt))
 
 
+def pending_tasks_per_hour_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return pending_tasks_per_hour(
+        _task_events(spark, root, fmt), read_table(spark, root, schemas.TASK_CONSTRAINTS, fmt)
+    )
+
+
 def task_resubmission_gap_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return task_resubmission_gap(_task_events(spark, root, fmt))
 
@@ -610,3 +645,20 @@ s AS (SELECT h.hour_start, e.job_id, e.task_index,
 SELECT hour_start, r[2] AS priority, r[3] AS scheduling_class, count(*) AS n_running
 FROM s WHERE r[1] IN (1, 8) GROUP BY 1, 2, 3
 """
+
+# Brute force over every (task, hour) pair: fine for a test oracle.
+PENDING_TASKS_PER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT job_id, task_index, event_time, event_type FROM task_events
+           WHERE job_id IS NOT NULL AND task_index IS NOT NULL AND event_type IS NOT NULL
+             AND event_time IS NOT NULL AND event_time <> 9223372036854775807),
+c AS (SELECT DISTINCT job_id, task_index FROM task_constraints
+      WHERE job_id IS NOT NULL AND task_index IS NOT NULL),
+h AS (SELECT range * 3600000000 AS hour_start FROM range(697)),
+s AS (SELECT h.hour_start, e.job_id, e.task_index,
+             arg_max(e.event_type, (e.event_time, e.event_type)) AS t
+      FROM h JOIN e ON e.event_time <= h.hour_start GROUP BY 1, 2, 3)
+SELECT s.hour_start, CAST(count(*) AS BIGINT) AS n_pending,
+       CAST(count(c.job_id) AS BIGINT) AS n_pending_constrained
+FROM s LEFT JOIN c USING (job_id, task_index)
+WHERE s.t IN (0, 7) GROUP BY s.hour_start
+"""
