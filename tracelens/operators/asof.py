@@ -1,12 +1,13 @@
 """As-of lookup: for each probe (key, time), the latest fact at or before it.
 
-Spark has no as-of join, so it is composed from built-ins: probes and facts
-are unioned, and one window per key, ordered by time with facts before probes
-at equal times, carries the last non-NULL fact value forward. Each key is
-sorted once; there is no range join and no pair explosion, and the probe
-rows keep all their own columns, so no join back is needed. A key's
-partition holds its facts plus its probe rows, which for machines and
-5-minute windows is bounded by the trace length, not by data volume.
+Spark has no as-of join, so it is composed from built-ins. The facts are
+turned into validity intervals per key: one window over the (small) fact
+table gives each fact time the next one as its end. The probes then join
+those intervals on the key, with the probe time inside the interval. Each
+probe matches at most one interval; probes are never sorted or grouped, and
+because the interval side holds only a few rows per key, adaptive skew
+handling can split a key that owns a large share of the probes across many
+tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def fact_intervals(facts: DataFrame, key: str, fact_time: str, fact_value: str) -> DataFrame:
+    """Per key, ``[_from, _to)`` ranges over which one fact value holds.
+
+    Facts with a NULL key, time or value are ignored; among facts at the
+    same time the largest value wins. The last range is open (``_to`` NULL).
+    """
+    at_time = (
+        facts.where(
+            F.col(key).isNotNull() & F.col(fact_time).isNotNull() & F.col(fact_value).isNotNull()
+        )
+        .groupBy(key, fact_time)
+        .agg(F.max(fact_value).alias("_v"))
+    )
+    w = Window.partitionBy(key).orderBy(fact_time)
+    return at_time.select(
+        F.col(key).alias("_k"),
+        F.col(fact_time).alias("_from"),
+        F.lead(fact_time).over(w).alias("_to"),
+        "_v",
+    )
+
+
 def asof_lookup(
     probes: DataFrame,
     facts: DataFrame,
@@ -27,35 +50,17 @@ def asof_lookup(
     """Add to every probe row the column ``out``: the value of the latest fact
     with ``fact_time <= probe_time`` for the same ``key``.
 
-    Facts with a NULL key, time or value are ignored. Among facts sharing the
-    deciding time, the largest value wins. Probes with no earlier fact get
-    NULL. The result has the probe rows, unchanged, plus ``out``.
+    Among facts sharing the deciding time, the largest value wins. Probes
+    with no earlier fact get NULL. The result has the probe rows, unchanged,
+    plus ``out``.
     """
-    vtype = facts.schema[fact_value].dataType
-    payload = [c for c in probes.columns]
-    p = probes.select(
-        F.col(key).alias("_k"),
-        F.col(probe_time).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.lit(None).cast(vtype).alias("_v"),
-        F.struct(*payload).alias("_row"),
-    )
-    empty_row = F.lit(None).cast(p.schema["_row"].dataType)
-    f = facts.where(
-        F.col(key).isNotNull() & F.col(fact_time).isNotNull() & F.col(fact_value).isNotNull()
-    ).select(
-        F.col(key).alias("_k"),
-        F.col(fact_time).alias("_t"),
-        F.lit(0).alias("_kind"),
-        F.col(fact_value).alias("_v"),
-        empty_row.alias("_row"),
-    )
-    w = (
-        Window.partitionBy("_k")
-        .orderBy("_t", "_kind", F.col("_v").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = fact_intervals(facts, key, fact_time, fact_value)
+    t = F.col(probe_time)
+    inside = (
+        (F.col(key) == F.col("_k"))
+        & (t >= F.col("_from"))
+        & (F.col("_to").isNull() | (t < F.col("_to")))
     )
-    carried = p.unionByName(f).withColumn("_found", F.last("_v", ignorenulls=True).over(w))
-    return carried.where(F.col("_kind") == 1).select(
-        *[F.col(f"_row.{c}").alias(c) for c in payload], F.col("_found").alias(out)
+    return probes.join(ranges, inside, "left").select(
+        *[F.col(c) for c in probes.columns], F.col("_v").alias(out)
     )
