@@ -25,12 +25,22 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{context.getCheckpointDir()}/{name}-{uuid.uuid4().hex}"
 
 
+#: Lets a finished write remove its shuffle files; otherwise they stay as long as the driver knows of them.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """``frame`` written once to the shared folder and read back.
 
     This cuts its lineage and keeps later steps from computing it again; the
-    files outlive the loss of any executor.
+    files outlive the loss of any executor. Shuffle files of the write go at
+    once, so that steps do not add up on the executors' disks.
     """
-    path = new_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path, before = new_folder(spark, name), spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
