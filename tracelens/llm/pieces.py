@@ -33,7 +33,7 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(shared.value)
         for texts in batches:
-            rows = (None if t is None else transducer.encode(t) for t in map(pa.Scalar.as_py, texts))
+            rows = (None if t is None else transducer.encode(t) for t in texts.to_pylist())
             yield pa.array(rows, pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
@@ -50,7 +50,7 @@ def decoded(spark: SparkSession, ids: Column, model: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(shared.value)
         for rows in batches:
-            yield pa.array((None if r is None else transducer.decode(r) for r in map(pa.Scalar.as_py, rows)), pa.string())
+            yield pa.array((None if r is None else transducer.decode(r) for r in rows.to_pylist()), pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 

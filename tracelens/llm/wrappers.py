@@ -192,6 +192,8 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
         .groupBy("host").applyInPandas(_template, "host string, template array<string>")
         .where(F.size("template") > 0)
     )
+    # From a stored table Spark knows the templates' size, and moves the pages only if they are too large to send around.
+    templates = stored(templates, "host-templates")
     content = parsed.select("page", "host", F.filter("blocks", lambda b: b["content"]).alias("content"))
     joined = content.join(templates, "host", "left")
 
