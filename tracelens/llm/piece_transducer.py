@@ -16,18 +16,36 @@ no merge reaches across it.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 
+import numpy as np
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 #: Weight of a character written as bytes; any path through pieces is cheaper.
 BYTE_WEIGHT = 1e6
 #: Segments in a generation, and piece pairs, that a transducer remembers.
-REMEMBERED = 350_000
+REMEMBERED = 300_000
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
 
+class _Segments(dict[str, bytes]):
+    """Encoded segments, as packed ids: those met lately and the generation before them."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, segment: str) -> bytes:
+        found = self.older.get(segment) or np.array(self.encode(segment), np.int32).tobytes()
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[segment] = found
+        return found
+
+
 class PieceTransducer:
     def __init__(self, model_file: bytes):
         model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
@@ -54,26 +72,15 @@ class PieceTransducer:
             self.segments = re.compile(r".+", re.DOTALL)
         else:
             self.segments = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-        #: Encoded segments: those of late, and the generation before them.
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.known = _Segments(self.shortest_path)
         self.allowed: dict[str, bool] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; an empty text has none."""
         if not text:
-            return []
+            return np.zeros(0, np.int32)
         normal = (SPACE if self.leading_space else "") + text.replace(" ", SPACE)
-        ids: list[int] = []
-        for segment in self.segments.findall(normal):
-            found = self.known.get(segment)
-            if found is None:
-                found = self.older.get(segment) or tuple(self.shortest_path(segment))
-                if len(self.known) >= REMEMBERED:
-                    self.known, self.older = {}, self.known
-                self.known[segment] = found
-            ids += found
-        return ids
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.segments.findall(normal))), np.int32)
 
     def shortest_path(self, text: str) -> list[int]:
         """Piece ids on the path of least weight through the composed transducer."""
@@ -158,7 +165,7 @@ class PieceTransducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; control pieces are silent."""
         data = b"".join(map(self.spelled.__getitem__, ids))
         text = data.decode(errors="replace")

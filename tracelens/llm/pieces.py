@@ -6,12 +6,15 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm.piece_transducer import PieceTransducer
 from tracelens.llm.storage import read_table
+from tracelens.llm.words import by_slices
 
 MODEL = "piece_bpe_32k.model"
 
@@ -32,9 +35,14 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(shared.value)
+
+        def ids(texts: pa.Array) -> pa.Array:
+            rows = [transducer.encode(t) for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, np.concatenate(rows))
+
         for texts in batches:
-            rows = (None if t is None else transducer.encode(t) for t in texts.to_pylist())
-            yield pa.array(rows, pa.list_(pa.int32()))
+            yield pc.if_else(texts.is_valid(), by_slices(ids, texts, pa.list_(pa.int32())), None)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
@@ -50,7 +58,7 @@ def decoded(spark: SparkSession, ids: Column, model: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(shared.value)
         for rows in batches:
-            yield pa.array((None if r is None else transducer.decode(r) for r in rows.to_pylist()), pa.string())
+            yield pa.array((transducer.decode(r.values.to_pylist()) if r.is_valid else None for r in rows), pa.string())
 
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 
