@@ -34,6 +34,9 @@ FRAGMENTS = 8
 #: Common shingles put last in the order. The number changes only how much is compared, never the result.
 COMMON_SHINGLES = 200_000
 
+#: Bits of the map that marks documents in a pair of candidates (8 MB). A larger map only saves work on very large inputs.
+MARKS = 1 << 26
+
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
 SET = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("first", pa.list_(pa.int64()))])
@@ -105,6 +108,28 @@ def _set_column(spark: SparkSession, common: np.ndarray, text: Column) -> Column
     return F.arrow_udf(run, SET_DDL).asNondeterministic()(text)
 
 
+def _marked(spark: SparkSession, documents: DataFrame) -> Column:
+    """Whether a document is among some; a few others pass too.
+
+    The ids are hashed into a bitmap of fixed size, which is sent to all tasks,
+    so that the texts need not move to be filtered.
+    """
+    slot = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("slot", F.lit(64)).cast("int"))
+    words = documents.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    rows = words.toPandas()
+    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for slots in batches:
+            slots = slots.to_numpy(zero_copy_only=False)
+            yield pa.array((shared.value[slots // 64] >> (slots % 64)) & 1 == 1)
+
+    return F.arrow_udf(look, "boolean").asNondeterministic()(slot)
+
+
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each document by fragment of the hash range."""
     for batch in batches:
@@ -132,10 +157,8 @@ def _could_link(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v with their sizes) that are similar, from overlaps counted by fragment."""
-    involved = pairs.select(F.explode(F.array("u", "v")).alias("doc")).distinct()
-    parts = texts.join(involved.hint("shuffle_hash"), "doc", "left_semi").mapInArrow(
-        _fragments, "doc bigint, fragment int, shingles array<bigint>"
-    )
+    involved = _marked(texts.sparkSession, pairs.select(F.explode(F.array("u", "v")).alias("doc")))
+    parts = texts.where("doc IS NOT NULL").where(involved).mapInArrow(_fragments, "doc bigint, fragment int, shingles array<bigint>")
     parts = stored(parts, "shingle-fragments")
     left = parts.select(F.col("doc").alias("u"), "fragment", F.col("shingles").alias("a"))
     right = parts.select(F.col("doc").alias("v"), "fragment", F.col("shingles").alias("b"))
