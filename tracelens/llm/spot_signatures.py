@@ -61,7 +61,7 @@ def signatures(text: Column) -> Column:
     spaced = F.concat(F.lower(F.coalesce(text, F.lit(""))), F.lit(" "))
     words = F.ltrim(F.regexp_replace(spaced, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     none = F.array().cast("array<int>")
-    hashed = F.transform(F.array(words), lambda t: F.when(t == "", none).otherwise(F.transform(_chains(t), F.hash)))
+    hashed = F.transform(F.array(words), lambda t: F.when(t == "", none).otherwise(F.transform(_chains(t), lambda c: F.hash(c))))
     return F.array_sort(F.array_distinct(hashed[0]))
 
 
