@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm.storage import read_table
+from tracelens.llm.storage import read_table, stored
 
 #: A chunk ends, on average, after this many of the places where it may end.
 LINES_PER_CHUNK = 2
@@ -78,7 +78,7 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
         chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") < F.col("last"))
     )
     # Only chunks whose hash repeats travel with their text, to be compared with the first one.
-    suspects = chunks.join(repeated.select("hash", "first"), "hash")
+    suspects = stored(chunks.join(repeated, "hash").drop("last"), "repeated-hashes")
     firsts = suspects.where(place == F.col("first")).groupBy("hash").agg(F.min("chunk").alias("original"))
     gone = (
         suspects.where(place != F.col("first"))
@@ -88,6 +88,8 @@ def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str
         .agg(F.collect_set(F.struct("nth", "hash")).alias("__gone"))
     )
 
+    gone = stored(gone, "repeated-chunks")
+
     def stays(chunk: Column, nth: Column) -> Column:
         return ~F.array_contains(F.col("__gone"), F.struct(nth.alias("nth"), F.xxhash64(chunk).alias("hash")))
 
