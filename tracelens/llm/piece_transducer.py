@@ -25,7 +25,7 @@ SPACE = "▁"
 #: Weight of a character written as bytes; any path through pieces is cheaper.
 BYTE_WEIGHT = 1e6
 #: Segments in a generation, and piece pairs, that a transducer remembers.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
