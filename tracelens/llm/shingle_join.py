@@ -34,7 +34,7 @@ FRAGMENTS = 8
 #: Common shingles put last in the order. The number changes only how much is compared, never the result.
 COMMON_SHINGLES = 200_000
 
-#: Bits of the map that marks documents in a pair of candidates (8 MB). A larger map only saves work on very large inputs.
+#: Bits of the maps that mark documents and shingles (8 MB). Larger maps only save work on very large inputs.
 MARKS = 1 << 26
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
@@ -108,19 +108,19 @@ def _set_column(spark: SparkSession, common: np.ndarray, text: Column) -> Column
     return F.arrow_udf(run, SET_DDL).asNondeterministic()(text)
 
 
-def _marked(spark: SparkSession, documents: DataFrame) -> Column:
-    """Whether a document is among some; a few others pass too.
+def _marked(some: DataFrame) -> Column:
+    """Whether a row's value is in the one column of ``some``; a few other values pass too.
 
-    The ids are hashed into a bitmap of fixed size, which is sent to all tasks,
-    so that the texts need not move to be filtered.
+    The values are hashed into a bitmap of fixed size, which is sent to all
+    tasks, so that large rows need not move to be filtered.
     """
-    slot = F.pmod(F.xxhash64("doc"), F.lit(MARKS))
+    slot = F.pmod(F.xxhash64(some.columns[0]), F.lit(MARKS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("slot", F.lit(64)).cast("int"))
-    words = documents.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    words = some.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
     rows = words.toPandas()
     bitmap = np.zeros(MARKS // 64, np.int64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    shared = spark.sparkContext.broadcast(bitmap)
+    shared = some.sparkSession.sparkContext.broadcast(bitmap)
 
     def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for slots in batches:
@@ -157,7 +157,7 @@ def _could_link(a: str, b: str) -> Column:
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v with their sizes) that are similar, from overlaps counted by fragment."""
-    involved = _marked(texts.sparkSession, pairs.select(F.explode(F.array("u", "v")).alias("doc")))
+    involved = _marked(pairs.select(F.explode(F.array("u", "v")).alias("doc")))
     parts = texts.where("doc IS NOT NULL").where(involved).mapInArrow(_fragments, "doc bigint, fragment int, shingles array<bigint>")
     parts = stored(parts, "shingle-fragments")
     left = parts.select(F.col("doc").alias("u"), "fragment", F.col("shingles").alias("a"))
@@ -195,10 +195,10 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     filled = sets.where("n > 0 AND doc IS NOT NULL")
     classes = filled.groupBy("low", "high", "n").agg(F.min("doc").alias("class_id"))
-    heads = filled.join(classes.select(F.col("class_id").alias("doc")).distinct().hint("shuffle_hash"), "doc", "left_semi")
+    heads = filled.where(_marked(classes.select(F.col("class_id").alias("doc"))))
     places = heads.select("doc", "n", F.posexplode("first").alias("place", "shingle"))
-    repeated = places.groupBy("shingle").count().where("count > 1").select("shingle")
-    places = stored(places.join(repeated.hint("shuffle_hash"), "shingle", "left_semi"), "shared-shingles")
+    repeated = stored(places.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated-shingles")
+    places = stored(places.where(_marked(repeated)), "shared-shingles")
 
     member = F.struct("doc", "n", "place")
     central = places.groupBy("shingle").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), "doc")).alias("b"))
