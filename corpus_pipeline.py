@@ -15,7 +15,7 @@ from tracelens.llm.decontamination import benchmark_passages, is_contaminated
 from tracelens.llm.labels import is_held_out
 from tracelens.llm.language import UNDETERMINED, learn_languages, predicted_language
 from tracelens.llm.line_chunks import remove_repeated_chunks
-from tracelens.llm.pieces import MODEL, decoded, encoded
+from tracelens.llm.pieces import MODEL, encoded
 from tracelens.llm.shingle_join import shingle_components
 from tracelens.llm.storage import read_table, stored
 
@@ -48,9 +48,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add the piece ids of each text, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    pieces = docs.withColumn("pieces", encoded(spark, F.col("text"), model))
-    restored = pieces.withColumn("restored", decoded(spark, F.col("pieces"), model))
-    return restored.withColumn("exact", F.col("restored").eqNullSafe(F.col("text"))).drop("restored")
+    found = docs.withColumn("found_pieces", encoded(spark, F.col("text"), model))
+    return found.select(*docs.columns, "found_pieces.pieces", "found_pieces.exact")
 
 
 STAGES = [

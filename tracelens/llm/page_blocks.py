@@ -91,6 +91,9 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
             tag = tag.lower()
             if tag in INLINE:
                 continue
+            if tag == "br":
+                parts.append(" ")
+                continue
             close_block()
             if part["end"]:
                 for depth in range(len(stack) - 1, 0, -1):

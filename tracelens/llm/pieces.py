@@ -29,22 +29,33 @@ def _transducer(model_file: bytes) -> PieceTransducer:
     return _TRANSDUCERS[key]
 
 
+ENCODED = pa.struct([("pieces", pa.list_(pa.int32())), ("exact", pa.bool_())])
+
+
 def encoded(spark: SparkSession, text: Column, model: str) -> Column:
-    """The piece ids of each text under the model file at path ``model``; NULL stays NULL."""
+    """A struct of each text's ``pieces``, its ids under the model file at path ``model``, and ``exact``.
+
+    ``exact`` tells whether decoding the ids gives the same text. A NULL text has
+    NULL pieces, an empty one none; both are exact.
+    """
     shared = spark.sparkContext.broadcast(Path(model).read_bytes())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = _transducer(shared.value)
 
-        def ids(texts: pa.Array) -> pa.Array:
+        def both(texts: pa.Array) -> pa.Array:
             rows = [transducer.encode(t) for t in texts.to_pylist()]
             ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate(rows))
+            exact = [transducer.decode(ids.tolist()) == t for ids, t in zip(rows, texts.to_pylist())]
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(rows))
+            return pa.StructArray.from_arrays([ids, pa.array(exact)], fields=list(ENCODED))
 
         for texts in batches:
-            yield pc.if_else(texts.is_valid(), by_slices(ids, texts, pa.list_(pa.int32())), None)
+            done = by_slices(both, texts, ENCODED)
+            pieces = pc.if_else(texts.is_valid(), done.field("pieces"), None)
+            yield pa.StructArray.from_arrays([pieces, done.field("exact")], fields=list(ENCODED))
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(encode, "pieces array<int>, exact boolean").asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: Column, model: str) -> Column:
@@ -67,11 +78,5 @@ def document_pieces(spark: SparkSession, root: str, tokenizers: str | None = Non
     """Piece ids of every document, and whether decoding gives its text back."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], MODEL)
     documents = read_table(spark, root, "documents").select("doc_id", "text")
-    pieces = documents.withColumn("pieces", encoded(spark, F.col("text"), model))
-    restored = pieces.withColumn("restored", decoded(spark, F.col("pieces"), model))
-    return restored.select(
-        "doc_id",
-        F.coalesce(F.size("pieces"), F.lit(0)).cast("bigint").alias("n_pieces"),
-        "pieces",
-        F.col("restored").eqNullSafe(F.col("text")).alias("exact"),
-    )
+    found = documents.select("doc_id", encoded(spark, F.col("text"), model).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", F.coalesce(F.size("pieces"), F.lit(0)).cast("bigint").alias("n_pieces"), "pieces", "exact")
