@@ -121,3 +121,15 @@ def test_usage_sample_is_bernoulli(spark, mid_root):
     assert sorted(map(tuple, s1.collect()), key=str) == sorted(
         map(tuple, us.usage_row_sample_job(spark, mid_root).collect()), key=str
     )
+
+
+def test_usage_sample_depends_on_the_seed_only(spark, mid_root):
+    def sample(split):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return sorted(map(str, us.usage_row_sample_job(spark, mid_root).collect()))
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    rows = sample("64k")
+    assert rows and rows == sample("128m")

@@ -475,6 +475,16 @@ def usage_row_sample(tu: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
     return tu.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def usage_row_sample_by_place(tu: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of a table read from Parquet files, the same for a seed however the files are split.
+
+    A row is kept by a hash of the seed, its file and its place in the file, so
+    repeated rows are kept independently.
+    """
+    drawn = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return tu.where(F.pmod(drawn, F.lit(1 << 32)) < int(fraction * (1 << 32)))
+
+
 # --------------------------------------------------------------------------
 # Approximate aggregates: mergeable sketches, no distinct shuffle
 
@@ -670,7 +680,9 @@ def daily_cluster_summary_job(spark: SparkSession, root: str, fmt: str = "parque
 
 
 def usage_row_sample_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    return usage_row_sample(_tu(spark, root, fmt))
+    """One-percent sample; raw CSV has no row index, so there it also depends on how files are split."""
+    sample = usage_row_sample_by_place if fmt == "parquet" else usage_row_sample
+    return sample(_tu(spark, root, fmt))
 
 
 def approx_distinct_tasks_per_machine_job(
