@@ -34,8 +34,8 @@ FRAGMENTS = 8
 #: Common shingles put last in the order. The number changes only how much is compared, never the result.
 COMMON_SHINGLES = 200_000
 
-#: Bits of the maps that mark documents and shingles (8 MB). Larger maps only save work on very large inputs.
-MARKS = 1 << 26
+#: Bits of the maps that mark documents and shingles (2 MB). Larger maps only save work on very large inputs.
+MARKS = 1 << 24
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
