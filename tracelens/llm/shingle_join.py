@@ -2,7 +2,8 @@
 
 All shingles have one global order, common ones last. Two sets as similar as
 asked must share a shingle among the first few of each, which finds all
-candidates. Their overlap is then counted by vertical partitions: the order is
+candidates. Small sketches of both sets rule out most pairs that differ too
+much. The overlap of the others is counted by vertical partitions: the order is
 cut into fragments, each fragment counts its own part, and the parts of a pair
 are summed.
 
@@ -39,8 +40,10 @@ MARKS = 1 << 24
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
-SET = pa.struct([("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("first", pa.list_(pa.int64()))])
-SET_DDL = "n bigint, low bigint, high bigint, first array<bigint>"
+SET = pa.struct(
+    [("n", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("first", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))]
+)
+SET_DDL = "n bigint, low bigint, high bigint, first array<bigint>, sketch array<bigint>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +69,21 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text_of[new], hashes[new].view(np.int64)
 
 
+def sketches(text_of: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A row of bits for each set, about as many as it has shingles, in 64-bit words.
+
+    Each shingle flips one bit. Two sets differ in at least as many shingles as
+    their sketches do in bits. The number of words is a power of two, so that a
+    longer sketch can be folded to the length of a shorter one.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    starts = np.concatenate(([0], np.cumsum(words)))
+    slots = hashes & (64 * words[text_of] - 1)
+    bits = np.zeros(starts[-1], np.int64)
+    np.bitwise_xor.at(bits, starts[text_of] + (slots >> 6), np.int64(1) << (slots & 63))
+    return pa.ListArray.from_arrays(starts.astype(np.int32), bits)
+
+
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts of a slice share. One that is common overall is common in some slice."""
     for batch in batches:
@@ -99,6 +117,7 @@ def _set_column(spark: SparkSession, common: np.ndarray, text: Column) -> Column
             np.concatenate(([0], np.cumsum(reach))).astype(np.int32), hashes[order][place < reach[text_of]]
         )
         columns = [pa.array(sizes), pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), first]
+        columns.append(sketches(text_of, hashes, sizes))
         return pa.StructArray.from_arrays(columns, fields=list(SET))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,8 +174,28 @@ def _could_link(a: str, b: str) -> Column:
     return rest * (100 + SIMILAR) >= F.expr(f"{a}.n + {b}.n") * SIMILAR
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _differing_bits(a: Column, b: Column) -> Column:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    size = F.least(F.size(a), F.size(b))
+
+    def differing(i: Column) -> Column:
+        folded = [F.coalesce(F.get(s, i + size), F.lit(0).cast("bigint")) for s in (a, b)]
+        return F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i)).bitwiseXOR(folded[0]).bitwiseXOR(folded[1]))
+
+    return F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0), lambda total, i: total + differing(i))
+
+
+def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sketches do not rule out that they are similar."""
+    u, v = (sets.select(F.col("doc").alias(x), F.col("n").alias(f"n{x}"), F.col("sketch").alias(f"sketch_{x}")) for x in "uv")
+    both = pairs.join(u, ["u", "nu"]).join(v, ["v", "nv"])
+    differing = _differing_bits(F.col("sketch_u"), F.col("sketch_v"))
+    return both.where(differing * (100 + SIMILAR) <= (F.col("nu") + F.col("nv")) * (100 - SIMILAR)).select(*pairs.columns).distinct()
+
+
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v with their sizes) that are similar, from overlaps counted by fragment."""
+    pairs = stored(_near(pairs, sets), "near-pairs")
     involved = _marked(pairs.select(F.explode(F.array("u", "v")).alias("doc")))
     parts = texts.where("doc IS NOT NULL").where(involved).mapInArrow(_fragments, "doc bigint, fragment int, shingles array<bigint>")
     parts = stored(parts, "shingle-fragments")
@@ -204,7 +243,7 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     central = places.groupBy("shingle").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), "doc")).alias("b"))
     stars = places.select("shingle", member.alias("a")).join(central, "shingle").where("a.doc != b.doc").where(_could_link("a", "b"))
     tried = stored(_pairs(stars), "central-pairs")
-    links = stored(_links(tried, rows), "central-links")
+    links = stored(_links(tried, filled, rows), "central-links")
     component = _components(links)
 
     labelled = places.join(component, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -223,10 +262,10 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
         .where(_could_link("a", "b"))
     )
     missing = stored(_pairs(across).join(tried, ["u", "v"], "left_anti"), "remaining-pairs")
-    component = _components(links.unionByName(stored(_links(missing, rows), "remaining-links")))
+    component = _components(links.unionByName(stored(_links(missing, filled, rows), "remaining-links")))
 
     found = (
-        sets.drop("first")
+        sets.drop("first", "sketch")
         .join(classes, ["low", "high", "n"], "left")
         .withColumn("class_id", F.when(F.col("n") > 0, F.when(F.col("doc").isNotNull(), F.col("class_id"))))
         .join(component.withColumnRenamed("doc", "class_id"), "class_id", "left")
