@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracelens.llm.piece_transducer import PieceTransducer
 from tracelens.llm.storage import read_table
-from tracelens.llm.words import by_slices
+from tracelens.llm.words import text_slices
 
 MODEL = "piece_bpe_32k.model"
 
@@ -41,19 +41,21 @@ def encoded(spark: SparkSession, text: Column, model: str) -> Column:
     shared = spark.sparkContext.broadcast(Path(model).read_bytes())
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The worker may still hold free memory from tasks of other operators.
+        pa.default_memory_pool().release_unused()
         transducer = _transducer(shared.value)
-
-        def both(texts: pa.Array) -> pa.Array:
-            rows = [transducer.encode(t) for t in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-            exact = [transducer.decode(ids.tolist()) == t for ids, t in zip(rows, texts.to_pylist())]
-            ids = pa.ListArray.from_arrays(ends, np.concatenate(rows))
-            return pa.StructArray.from_arrays([ids, pa.array(exact)], fields=list(ENCODED))
-
-        for texts in batches:
-            done = by_slices(both, texts, ENCODED)
-            pieces = pc.if_else(texts.is_valid(), done.field("pieces"), None)
-            yield pa.StructArray.from_arrays([pieces, done.field("exact")], fields=list(ENCODED))
+        # Each slice is handed on at once: a batch of long texts may be many slices.
+        for batch in batches:
+            start = 0
+            for part in text_slices(batch):
+                valid = batch.slice(start, len(part)).is_valid()
+                start += len(part)
+                texts = part.to_pylist()
+                rows = [transducer.encode(t) for t in texts]
+                ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+                exact = [transducer.decode(ids.tolist()) == t for ids, t in zip(rows, texts)]
+                pieces = pa.ListArray.from_arrays(ends, np.concatenate(rows))
+                yield pa.StructArray.from_arrays([pc.if_else(valid, pieces, None), pa.array(exact)], fields=list(ENCODED))
 
     return F.arrow_udf(encode, "pieces array<int>, exact boolean").asNondeterministic()(text)
 
