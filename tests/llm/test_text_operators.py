@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tracelens.llm import ledger
+from tracelens.llm import ledger, shingle_join
 from tracelens.llm.additive_model import AdditiveModel
 from tracelens.llm.language import learn_languages, predicted_language
 from tracelens.llm.line_chunks import line_chunks, remove_repeated_chunks
@@ -147,6 +147,19 @@ def test_components_match_brute_force(spark):
     assert shingle_components(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_sketches_never_differ_more_than_their_sets(spark):
+    sizes = [1, 60, 64, 65, 100, 128, 130, 250, 300]
+    texts = pa.array([" ".join(f"w{i}" for i in range(n + 4)) for n in sizes], pa.large_string())
+    text_of, hashes = shingle_join.shingle_sets(texts)
+    found = shingle_join.sketches(text_of, hashes, np.bincount(text_of)).to_pylist()
+    rows = [(sizes[i], sizes[j], found[i], found[j]) for i in range(len(sizes)) for j in range(len(sizes))]
+    pairs = spark.createDataFrame(rows, "m int, n int, a array<bigint>, b array<bigint>")
+    # Each set holds all smaller ones, so two sets differ in as many shingles as their sizes.
+    differing = shingle_join._differing_bits(F.col("a"), F.col("b"))
+    near = pairs.where("2 * least(m, n) >= greatest(m, n)").select("m", "n", differing.alias("bits")).collect()
+    assert near and all(r.bits <= abs(r.m - r.n) for r in near)
+
+
 def test_main_text_without_template_and_frame(spark):
     page = (
         "<html><head><title>T</title><script>if (a<b) x('</p>')</script></head><body><div id=top>Our site</div>"
