@@ -126,6 +126,14 @@ def test_components_match_brute_force(spark):
     base = [str(rng.random()) for _ in range(120)]
     texts = []
     for _ in range(120):
+def test_passages_go_from_the_middle_of_different_paragraphs(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = own("p", 51)
+    texts = [f"{own(k, 70)} {passage} {own(k + 'x', 9)}.\n\n {own(k + 'y', 60)}  end" for k in "abc"] + [own("p", 49)]
+    rows = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(4)] == [texts[0], *[t.replace(passage + " ", "") for t in texts[1:3]], texts[3]]
+
+
         words = list(base[: rng.choice([6, 60, 120])])
         for _ in range(rng.choice([0, 1, 2, 5])):
             words[rng.randrange(len(words))] = str(rng.random())

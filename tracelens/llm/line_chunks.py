@@ -1,8 +1,13 @@
-"""Removes passages that repeat across documents, in chunks of whole lines.
+"""Removes passages that repeat, within and across documents, wherever in a line they start or end.
 
-The lines of each document are grouped into chunks whose borders depend only on
-the lines around them, so that a passage is cut alike wherever it stands. Chunks
-that occur more than once anywhere keep their first occurrence and lose the rest.
+Every run of ``PASSAGE_WORDS`` words is hashed. A run that occurs more than once
+anywhere keeps its first occurrence and loses the rest. Since runs overlap, a
+longer passage goes as a whole, to the word.
+
+Most documents repeat nothing. Shorter runs from a sample of places, chosen by
+the word there, find those that may, and only their runs are compared. No
+passage is missed: documents with a passage's length of words without such a
+place are always compared.
 """
 
 from __future__ import annotations
@@ -12,88 +17,127 @@ from pyspark.sql import functions as F
 
 from tracelens.llm.storage import read_table, stored
 
-#: A chunk ends, on average, after this many of the places where it may end.
-LINES_PER_CHUNK = 2
-#: A line of so many words is a chunk by itself.
-LONG_LINE_WORDS = 50
-#: Shorter chunks of several lines are never removed.
-CHUNK_WORDS = 25
+#: Fewest words of a passage that is removed.
+PASSAGE_WORDS = 50
+#: Words are hashed in groups of so many, and the groups of a run together.
+GROUP_WORDS = 5
+#: Words of a sampled run, and the share of words that start one is one in so many.
+SAMPLED_WORDS = 25
+SAMPLED = 3
+#: A word's place is its line's number times this, plus its number in the line.
+LINE = 1 << 32
+
 
+def line_chunks(text: Column) -> Column:
+    """The lines of a text in order; joined by line breaks they give the text again."""
+    return F.split(text, "\n", -1)
 
-def _n_words(text: Column) -> Column:
-    """Number of spaces and one: cheap, and exact for text with single spaces."""
-    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, as the element of an array of one."""
+    return F.transform(F.array(value), use)[0]
 
-def line_chunks(text: Column) -> Column:
-    """The chunks of a text in order, as strings; joined by line breaks they give the text again.
 
-    A hash rolls over the hashes of each line and the one before it and ends a
-    chunk where it is divisible by ``LINES_PER_CHUNK``. Long lines stand alone.
+def _place(line: Column, word: Column) -> Column:
+    return line.cast("bigint") * LINE + word
+
+
+def passages(text: Column) -> Column:
+    """Every run of ``PASSAGE_WORDS`` words: its hash and the places of its first and last word.
+
+    Words are what stands between white space, so that line breaks and indents
+    may differ. Runs of one and the same word are fill and have no hash.
     """
-    lines = F.split(text, "\n", -1)
-    facts = F.transform(lines, lambda s: F.struct(F.xxhash64(s).alias("hash"), (_n_words(s) >= LONG_LINE_WORDS).alias("long")))
 
-    def ends(facts: Column) -> Column:
-        def is_end(i: Column) -> Column:
-            here, after = F.get(facts, i), F.get(facts, i + 1)
-            rolled = F.xxhash64(F.get(facts, i - 1)["hash"], here["hash"])
-            return after.isNull() | here["long"] | after["long"] | (F.pmod(rolled, F.lit(LINES_PER_CHUNK)) == 0)
+    def words_of(line: Column, i: Column) -> Column:
+        return F.transform(F.split(line, r"\s", -1), lambda w, j: F.when(w != "", F.struct(F.xxhash64(w).alias("hash"), _place(i, j).alias("at"))))
+
+    words = F.array_compact(F.flatten(F.transform(line_chunks(text), words_of)))
+
+    def runs(words: Column) -> Column:
+        groups = F.transform(words, lambda w, i: F.xxhash64(w["hash"], *[F.get(words, i + k)["hash"] for k in range(1, GROUP_WORDS)]))
+        return _bound(groups, lambda g: F.transform(F.slice(words, 1, F.greatest(F.size(words) - PASSAGE_WORDS + 1, F.lit(0))), lambda w, i: run(words, g, w, i)))
+
+    def run(words: Column, groups: Column, word: Column, i: Column) -> Column:
+        whole = F.xxhash64(*[F.get(groups, i + k) for k in range(0, PASSAGE_WORDS, GROUP_WORDS)])
+        fill = (F.get(groups, i) == F.get(groups, i + 1)) & (whole == F.xxhash64(*[F.get(groups, i)] * (PASSAGE_WORDS // GROUP_WORDS)))
+        return F.struct(F.when(~fill, whole).alias("hash"), word["at"].alias("start"), F.get(words, i + PASSAGE_WORDS - 1)["at"].alias("end"))
+
+    return _bound(words, runs)
+
+
+def sampled_runs(text: Column) -> Column:
+    """Hashes of the sampled runs of a text; with a NULL if some passage could be without one."""
+    words = F.array_compact(F.transform(F.split(text, r"\s", -1), lambda w: F.when(w != "", F.xxhash64(w))))
 
-        return F.filter(F.sequence(F.lit(0), F.size(facts) - 1), is_end)
+    def sample(words: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - SAMPLED_WORDS), lambda i: F.pmod(F.get(words, i), F.lit(SAMPLED)) == 0)
+        return _bound(places, lambda p: F.concat(F.transform(p, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SAMPLED_WORDS)])), gaps(words, p)))
 
-    def cut(both: Column) -> Column:
-        return F.transform(
-            both["ends"],
-            lambda end, n: F.array_join(
-                F.slice(both["lines"], F.coalesce(F.get(both["ends"], n - 1), F.lit(-1)) + 2, end - F.coalesce(F.get(both["ends"], n - 1), F.lit(-1))),
-                "\n",
-            ),
-        )
+    def gaps(words: Column, places: Column) -> Column:
+        borders = F.concat(F.array(F.lit(-1)), places, F.array(F.size(words) - SAMPLED_WORDS + 1))
+        wide = _bound(borders, lambda b: F.exists(F.transform(b, lambda x, i: x - F.get(b, i - 1)), lambda d: d > PASSAGE_WORDS - SAMPLED_WORDS + 1))
+        return F.when(F.coalesce(wide, F.lit(False)), F.array(F.lit(None).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
 
-    # Each intermediate array is bound once, as the element of an array of one.
-    bound = F.transform(F.array(F.struct(lines.alias("lines"), facts.alias("facts"))), lambda x: F.struct(x["lines"].alias("lines"), ends(x["facts"]).alias("ends")))
-    return F.transform(bound, cut)[0]
+    return _bound(words, lambda w: F.when(F.size(w) >= PASSAGE_WORDS, sample(w)))
 
 
-def _may_go(chunk: Column) -> Column:
-    """Long lines, and chunks of several lines with enough words."""
-    words = _n_words(chunk)
-    return (words >= LONG_LINE_WORDS) | (chunk.contains("\n") & (words >= CHUNK_WORDS))
+def _merged(runs: Column) -> Column:
+    """Overlapping runs, sorted by start, as the fewest spans."""
+
+    def spans(runs: Column) -> Column:
+        starts = F.filter(runs, lambda r, i: F.coalesce(F.get(runs, i - 1)["end"] < r["start"], F.lit(True)))
+        ends = F.filter(runs, lambda r, i: F.coalesce(F.get(runs, i + 1)["start"] > r["end"], F.lit(True)))
+        return F.zip_with(starts, ends, lambda s, e: F.struct(s["start"].alias("start"), e["end"].alias("end")))
+
+    return _bound(runs, spans)
+
+
+def _without(text: Column, spans: Column) -> Column:
+    """The text without the words in the spans; lines of which nothing is left go with their breaks."""
+
+    def rest(line: Column, i: Column) -> Column:
+        def stays(word: Column, j: Column) -> Column:
+            return ~F.exists(spans, lambda s: _place(i, j).between(s["start"], s["end"]))
+
+        touched = F.exists(spans, lambda s: (s["start"] < _place(i + 1, F.lit(0))) & (s["end"] >= _place(i, F.lit(0))))
+        left = F.array_join(F.filter(F.split(line, r"(?<=\s)", -1), stays), "")
+        return F.when(~touched, line).otherwise(_bound(left, lambda x: F.when(F.trim(x) != "", x)))
+
+    # NULL lines are left out.
+    return F.array_join(F.transform(line_chunks(text), rest), "\n")
+
+
+def _repeated(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("hash").count().where("count > 1").select("hash")
 
 
 def remove_repeated_chunks(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` with every repeated chunk removed but its first occurrence, by ``key`` and place.
+    """``documents`` with every repeated passage removed but its first occurrence, by ``key`` and place.
 
-    Chunks count as repeated only if all their bytes are equal. Documents
-    without repeated chunks keep their text byte for byte, NULL included; one
-    that consists of repeated chunks alone ends up empty. Rows with the same
-    key count as one document; a row without a key loses nothing. All columns stay.
+    A passage is any run of ``PASSAGE_WORDS`` words or more, compared by 64-bit
+    hashes. Documents without repeated passages keep their text byte for byte,
+    NULL included; one that consists of them alone ends up empty. Rows with the
+    same key count as one document; a row without a key loses nothing. All
+    columns stay.
     """
     body, name = F.col(f"`{text}`"), F.col(f"`{key}`")
-    chunks = documents.where(name.isNotNull()).select(name.alias("doc"), F.posexplode(line_chunks(body)).alias("nth", "chunk"))
-    chunks = chunks.where(_may_go(F.col("chunk"))).withColumn("hash", F.xxhash64("chunk"))
-    place = F.struct("doc", "nth")
-    repeated = (
-        chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") < F.col("last"))
-    )
-    # Only chunks whose hash repeats travel with their text, to be compared with the first one.
-    suspects = stored(chunks.join(repeated, "hash").drop("last"), "repeated-hashes")
-    firsts = suspects.where(place == F.col("first")).groupBy("hash").agg(F.min("chunk").alias("original"))
+    named = documents.where(name.isNotNull()).select(name.alias("doc"), body.alias("text"))
+    sample = stored(named.select("doc", F.explode(sampled_runs(F.col("text"))).alias("hash")), "sampled-runs")
+    suspects = sample.join(_repeated(sample), "hash", "left_semi").select("doc").union(sample.where("hash IS NULL").select("doc"))
+    suspects = stored(suspects.distinct(), "suspects")
+    runs = named.join(suspects, "doc", "left_semi").select("doc", F.inline(passages(F.col("text")))).where("hash IS NOT NULL")
+    found = stored(runs.join(stored(_repeated(runs), "repeated-hashes"), "hash"), "repeated-runs")
+    firsts = found.groupBy("hash").agg(F.min(F.struct("doc", "start", "end")).alias("first"))
     gone = (
-        suspects.where(place != F.col("first"))
-        .join(firsts, "hash")
-        .where(F.col("chunk") == F.col("original"))
+        found.join(firsts, "hash")
+        # In a text that repeats itself word by word, the first occurrence stays whole.
+        .where("doc != first.doc OR start > first.end")
         .groupBy(F.col("doc").alias("__doc"))
-        .agg(F.collect_set(F.struct("nth", "hash")).alias("__gone"))
+        .agg(_merged(F.array_sort(F.collect_set(F.struct("start", "end")))).alias("__gone"))
     )
-
-    gone = stored(gone, "repeated-chunks")
-
-    def stays(chunk: Column, nth: Column) -> Column:
-        return ~F.array_contains(F.col("__gone"), F.struct(nth.alias("nth"), F.xxhash64(chunk).alias("hash")))
-
-    left = F.array_join(F.filter(line_chunks(body), stays), "\n")
+    gone = stored(gone, "repeated-passages")
+    left = _without(body, F.col("__gone"))
     columns = [F.when(F.col("__gone").isNull(), body).otherwise(left).alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns]
     return documents.join(gone.hint("shuffle_hash"), name == F.col("__doc"), "left").select(*columns)
 
