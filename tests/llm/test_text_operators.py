@@ -134,6 +134,25 @@ def test_passages_go_from_the_middle_of_different_paragraphs(spark):
     assert [rows[i] for i in range(4)] == [texts[0], *[t.replace(passage + " ", "") for t in texts[1:3]], texts[3]]
 
 
+def test_passages_of_short_lines_go_as_a_whole(spark):
+    texts = []
+    for lengths in ([10] * 6, [20] * 3, [12, 26, 17]):
+        passage = "\n".join(" ".join(f"{len(lengths)}-{n}-{i}-{k}" for k in range(n)) for i, n in enumerate(lengths))
+        texts += [f"own {len(texts)} {k}\n{passage}\n{k} last {len(texts)}" for k in "ab"]
+    rows = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, texts)).collect()}
+    for i in range(0, len(texts), 2):
+        lines = texts[i + 1].split("\n")
+        assert rows[i] == texts[i] and rows[i + 1] == f"{lines[0]}\n{lines[-1]}"
+
+
+def test_passages_go_from_the_middle_of_different_paragraphs(spark):
+    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = own("p", 51)
+    texts = [f"{own(k, 70)} {passage} {own(k + 'x', 9)}.\n\n {own(k + 'y', 60)}  end" for k in "abc"] + [own("p", 49)]
+    rows = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, texts)).collect()}
+    assert [rows[i] for i in range(4)] == [texts[0], *[t.replace(passage + " ", "") for t in texts[1:3]], texts[3]]
+
+
         words = list(base[: rng.choice([6, 60, 120])])
         for _ in range(rng.choice([0, 1, 2, 5])):
             words[rng.randrange(len(words))] = str(rng.random())
