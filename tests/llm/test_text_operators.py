@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tracelens.llm import ledger, shingle_join
 from tracelens.llm.additive_model import AdditiveModel
-from tracelens.llm.language import learn_languages, predicted_language
+from tracelens.llm.language import LanguageModel, learn_languages, predicted_language
 from tracelens.llm.line_chunks import line_chunks, remove_repeated_chunks
 from tracelens.llm.piece_transducer import PieceTransducer
 from tracelens.llm.pieces import MODEL, decoded, encoded
@@ -72,6 +72,20 @@ def test_language_of_held_out_rows(spark):
     assert predicted_language(spark, learn_languages(known.limit(0)), F.col("text")) is not None
 
 
+def test_languages_are_learned_from_few_texts_beside_many_copies(spark):
+    rng = random.Random(6)
+    make = lambda parts, n: " ".join("".join(rng.choices(parts, k=2)) for _ in range(n))
+    en, de = "the of and tion ing with that".split(), "der und ung keit sch mit über".split()
+    known = [(make(en, 30), "en") for _ in range(20)] + [(make(en, 400), "en")] * 3000
+    known += [(make(de, 20_000), "de") for _ in range(12)] + [("12 34 !", "none")] * 5
+    model = learn_languages(spark.createDataFrame(known, "text string, lang string"), sample_chars=3000)
+    assert model.languages == ["de", "en"] and min(model.bits) > 11
+    found = model.predict(pa.array([make(en, 30), make(de, 30)], pa.large_string())).to_pylist()
+    assert [f["lang"] for f in found] == ["en", "de"]
+    tiny = LanguageModel({"en": make(en, 300), "tiny": "q"})
+    assert tiny.predict(pa.array([make(en, 30)], pa.large_string())).to_pylist()[0]["lang"] == "en"
+
+
 def test_additive_model_learns_single_features_and_pairs():
     rng = np.random.default_rng(3)
     x = rng.random((4000, 3))

@@ -25,6 +25,11 @@ SAMPLE_CHARS = 30_000
 #: Long texts are parsed in pieces of this many letters, side by side.
 PIECE = 256
 GAP, UNKNOWN = 0, 1
+#: Bits that a letter costs which a language's sample lacks: enough to name any character.
+UNSEEN_BITS = 20
+#: In the table, a step's phrases and unseen letters stand below the next state, each summed over a piece without a carry.
+UNSEEN, STATE = 10, 11
+STEP = 1 << UNSEEN | 1
 
 PREDICTED = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
@@ -92,15 +97,15 @@ class LanguageModel:
         return classes[(classes != GAP) | (np.concatenate(([GAP], classes[:-1])) != GAP)]
 
     def _table(self, automaton: list[dict[int, int]], base: int) -> np.ndarray:
-        """Next state for each state and letter, with the phrases that the step completes in the low bits."""
+        """Next state for each state and letter; low bits tell if the step completes a phrase and if the letter is unseen."""
         width, start = self.width, automaton[0]
         table = np.empty((len(automaton), width), np.int64)
-        # No way on: the phrase ends and the letter starts the next one, or is a phrase by itself.
-        table[:] = [((base + start[c] * width) << 2 | 1) if c in start else (base << 2 | 2) for c in range(width)]
-        table[0] = [((base + start[c] * width) << 2) if c in start else (base << 2 | 1) for c in range(width)]
+        # No way on: the phrase ends, and the letter starts the next one or is unseen.
+        table[0] = [(base + start[c] * width) << STATE if c in start else base << STATE | 1 << UNSEEN for c in range(width)]
+        table[1:] = table[0] | 1
         for state, following in enumerate(automaton):
             for letter, target in following.items():
-                table[state, letter] = (base + target * width) << 2
+                table[state, letter] = (base + target * width) << STATE
         return table.ravel()
 
     def predict(self, texts: pa.Array) -> pa.Array:
@@ -116,7 +121,8 @@ class LanguageModel:
         has_letter = np.diff(np.concatenate(([0], np.cumsum(classes != GAP)))[characters]) > 0
         if not self.languages:
             return pa.array([{"lang": UNDETERMINED, "score": 0.0}] * len(texts), PREDICTED)
-        bits = self._phrases(classes[kept], bounds) * np.array(self.bits)[:, None]
+        phrases, unseen = self._phrases(classes[kept], bounds)
+        bits = phrases * np.array(self.bits)[:, None] + unseen * UNSEEN_BITS
         best = bits.argmin(axis=0)
         score = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
         return pa.array(
@@ -127,8 +133,8 @@ class LanguageModel:
             PREDICTED,
         )
 
-    def _phrases(self, letters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Phrases that each text takes in each language."""
+    def _phrases(self, letters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases and unseen letters that each text takes in each language."""
         pieces = -(-np.diff(bounds) // PIECE)
         text_of = np.repeat(np.arange(len(pieces)), pieces)
         nth = np.arange(len(text_of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -142,10 +148,11 @@ class LanguageModel:
         for step in range(int(lengths[0]) if len(lengths) else 0):
             open_ = active[step]
             moved = self.table[states[:, :open_] + letters[starts[:open_] + step]]
-            counts[:, :open_] += moved & 3
-            states[:, :open_] = moved >> 2
+            counts[:, :open_] += moved & STEP
+            states[:, :open_] = moved >> STATE
         counts += states != self.starts[:, None]
-        return np.stack([np.bincount(text_of, c, minlength=len(pieces)) for c in counts])
+        phrases, unseen = (np.stack([np.bincount(text_of, c, minlength=len(pieces)) for c in part]) for part in (counts & (1 << UNSEEN) - 1, counts >> UNSEEN))
+        return phrases, unseen
 
 
 def learn_languages(
@@ -153,19 +160,29 @@ def learn_languages(
 ) -> LanguageModel:
     """Build the automata from a sample of at most ``sample_chars`` characters per language.
 
-    Rows without text or language are left out. The sample takes whole texts in
-    the order of a hash of the text, repeated texts once, and cuts the last one.
+    Rows without a letter or a language are left out. The sample takes whole
+    texts in the order of a hash of the text until it is full, repeated texts
+    once, and cuts the last one. Only letters and gaps between words count.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
-    totals = {r.lang: r.n for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("n")).collect()}
-    # Four times the characters wanted, so that chance leaves enough.
-    shares = [F.struct(F.lit(k).alias("lang"), F.lit(4 * sample_chars / max(n, 1)).alias("share")) for k, n in totals.items()]
-    if not shares:
+    letters = F.left(F.regexp_replace("text", r"\P{L}+", " "), F.lit(sample_chars))
+    rows = rows.select("lang", F.xxhash64("text").alias("hash"), letters.alias("text")).where("trim(text) != ''")
+    # Texts of a level and above are those with the smallest hashes; each level holds half as many as the one below.
+    at = F.pmod("hash", F.lit(1 << 32))
+    level = 32 - F.length(F.bin(at))
+    sizes = rows.groupBy("lang", "hash").agg(F.max(F.length("text")).alias("n")).groupBy("lang", level.alias("level")).agg(F.sum("n").alias("n"))
+    least: dict[str, int] = {}
+    found: dict[str, int] = {}
+    for row in sorted(sizes.collect(), key=lambda r: -r.level):
+        if found.get(row.lang, 0) < sample_chars:
+            found[row.lang] = found.get(row.lang, 0) + row.n
+            least[row.lang] = row.level
+    if not least:
         return LanguageModel({})
-    share = F.filter(F.array(*shares), lambda s: s["lang"] == F.col("lang"))[0]["share"]
-    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
-    sample = rows.where(spread < share).select("lang", F.left("text", F.lit(sample_chars)).alias("text"), spread.alias("at"))
-    texts: dict[str, str] = dict.fromkeys(totals, "")
+    levels = F.array(*[F.struct(F.lit(k).alias("lang"), F.lit(v).alias("level")) for k, v in least.items()])
+    wanted = F.filter(levels, lambda s: s["lang"] == F.col("lang"))[0]["level"]
+    sample = rows.where(level >= wanted).select("lang", "text", at.alias("at"))
+    texts: dict[str, str] = dict.fromkeys(least, "")
     for row in sorted(sample.distinct().collect(), key=lambda r: (r.at, r.text)):
         texts[row.lang] = (texts[row.lang] + " " + row.text)[:sample_chars]
     return LanguageModel(texts)
