@@ -180,6 +180,15 @@ def test_passages_go_from_the_middle_of_different_paragraphs(spark):
     sets, label = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
+def test_repeated_rows_do_not_add_to_an_overlap(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 shingles each, 87 are shared: a similarity of 0.77.
+    other = words[:91] + [f"x{i}" for i in range(13)]
+    rows = [(0, " ".join(words)), (0, " ".join(words)), (1, " ".join(other))]
+    found = shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (0, 0), (1, 1)]
+
+
             if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
                 old, new = max(label[i], label[j]), min(label[i], label[j])
                 label = [new if x == old else x for x in label]

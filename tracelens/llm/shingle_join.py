@@ -201,11 +201,14 @@ def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     parts = stored(parts, "shingle-fragments")
     left = parts.select(F.col("doc").alias("u"), "fragment", F.col("shingles").alias("a"))
     right = parts.select(F.col("doc").alias("v"), "fragment", F.col("shingles").alias("b"))
+    # A repeated row brings its fragments again; each counts once.
+    shared = [F.coalesce(F.max(F.when(F.col("fragment") == k, F.col("size"))), F.lit(0)) for k in range(FRAGMENTS)]
     overlaps = (
         pairs.join(left, "u")
         .join(right, ["v", "fragment"])
+        .select("u", "v", "nu", "nv", "fragment", F.size(F.array_intersect("a", "b")).alias("size"))
         .groupBy("u", "v", "nu", "nv")
-        .agg(F.sum(F.size(F.array_intersect("a", "b"))).alias("shared"))
+        .agg(sum(shared[1:], shared[0]).alias("shared"))
     )
     return overlaps.where(F.col("shared") * (100 + SIMILAR) >= (F.col("nu") + F.col("nv")) * SIMILAR).select("u", "v")
 
