@@ -126,20 +126,6 @@ def test_repeated_passages_go_but_their_first_copy(spark):
         assert "\n".join(row.c) == row.text
 
 
-def test_signatures_tell_how_much_text_is_shared(spark):
-    a = "the quick fox of the north ran to a cold river and it slept by the warm fire"
-    pairs = [(a, a, 1.0), (a, None, 0.0), (None, "", 1.0), (a, "menu home about", 0.0), ("Ein Wort", "ein  wort!", 1.0)]
-    found = spark.createDataFrame(pairs, "a string, b string, want double")
-    x, y = signatures(F.col("a")), signatures(F.col("b"))
-    for row in found.select("want", likeness(x, y).alias("near"), (fingerprint(x) == fingerprint(y)).alias("same")).collect():
-        assert row.near == row.want and row.same == (row.want == 1.0)
-
-
-def test_components_match_brute_force(spark):
-    rng = random.Random(5)
-    base = [str(rng.random()) for _ in range(120)]
-    texts = []
-    for _ in range(120):
 def test_passages_go_from_the_middle_of_different_paragraphs(spark):
     own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage = own("p", 51)
@@ -159,14 +145,20 @@ def test_passages_of_short_lines_go_as_a_whole(spark):
         assert rows[i] == texts[i] and rows[i + 1] == f"{lines[0]}\n{lines[-1]}"
 
 
-def test_passages_go_from_the_middle_of_different_paragraphs(spark):
-    own = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
-    passage = own("p", 51)
-    texts = [f"{own(k, 70)} {passage} {own(k + 'x', 9)}.\n\n {own(k + 'y', 60)}  end" for k in "abc"] + [own("p", 49)]
-    rows = {r.doc_id: r.text for r in remove_repeated_chunks(frame(spark, texts)).collect()}
-    assert [rows[i] for i in range(4)] == [texts[0], *[t.replace(passage + " ", "") for t in texts[1:3]], texts[3]]
+def test_signatures_tell_how_much_text_is_shared(spark):
+    a = "the quick fox of the north ran to a cold river and it slept by the warm fire"
+    pairs = [(a, a, 1.0), (a, None, 0.0), (None, "", 1.0), (a, "menu home about", 0.0), ("Ein Wort", "ein  wort!", 1.0)]
+    found = spark.createDataFrame(pairs, "a string, b string, want double")
+    x, y = signatures(F.col("a")), signatures(F.col("b"))
+    for row in found.select("want", likeness(x, y).alias("near"), (fingerprint(x) == fingerprint(y)).alias("same")).collect():
+        assert row.near == row.want and row.same == (row.want == 1.0)
 
 
+def test_components_match_brute_force(spark):
+    rng = random.Random(5)
+    base = [str(rng.random()) for _ in range(120)]
+    texts = []
+    for _ in range(120):
         words = list(base[: rng.choice([6, 60, 120])])
         for _ in range(rng.choice([0, 1, 2, 5])):
             words[rng.randrange(len(words))] = str(rng.random())
@@ -180,6 +172,14 @@ def test_passages_go_from_the_middle_of_different_paragraphs(spark):
     sets, label = [shingles(t) for t in texts], list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
+            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    rows = sorted(shingle_components(frame(spark, texts)).collect())
+    assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), c) for s, c in zip(sets, label)]
+    assert shingle_components(frame(spark, texts).limit(0)).count() == 0
+
+
 def test_repeated_rows_do_not_add_to_an_overlap(spark):
     words = [f"w{i}" for i in range(104)]
     # Of 100 shingles each, 87 are shared: a similarity of 0.77.
@@ -189,14 +189,6 @@ def test_repeated_rows_do_not_add_to_an_overlap(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (0, 0), (1, 1)]
 
 
-            if a and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
-                old, new = max(label[i], label[j]), min(label[i], label[j])
-                label = [new if x == old else x for x in label]
-    rows = sorted(shingle_components(frame(spark, texts)).collect())
-    assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), c) for s, c in zip(sets, label)]
-    assert shingle_components(frame(spark, texts).limit(0)).count() == 0
-
-
 def test_sketches_never_differ_more_than_their_sets(spark):
     sizes = [1, 60, 64, 65, 100, 128, 130, 250, 300]
     texts = pa.array([" ".join(f"w{i}" for i in range(n + 4)) for n in sizes], pa.large_string())
@@ -225,6 +217,13 @@ def test_main_text_without_template_and_frame(spark):
     assert tree_match(a, a) == 4 and tree_match(a, b) == 3
 
 
+def test_articles_that_most_pages_of_a_host_carry_stay_whole(spark):
+    page = "<body><div>Our site</div><article><h1>Title</h1><p>One<p>Edited {0}<p>Three</article>"
+    rows = [(i, "https://made-up.example/a", page.format(i)) for i in range(8)]
+    found = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title One Edited {i} Three" for i in range(8)}
+
+
 @pytest.mark.parametrize("text", ODD)
 def test_long_and_odd_texts_have_measures(text):
     assert len(text_measures(pa.array([text or ""], pa.large_string())).to_pylist()[0]) == len(MEASURES)

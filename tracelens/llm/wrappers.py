@@ -3,7 +3,8 @@
 The element trees of a host's pages are aligned by simple tree matching. Nodes
 that hold the same text on nearly every page belong to the host's template;
 slots whose text varies hold content, unless their elements mark them as menus,
-adverts and the like.
+adverts and the like. What a page marks as its article or main part is content
+even if most pages of the host carry the same.
 """
 
 from __future__ import annotations
@@ -198,7 +199,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", output: st
     joined = content.join(templates, "host", "left")
 
     def varies(block: Column) -> Column:
-        return ~F.array_contains(F.col("template"), F.concat_ws(" ", F.regexp_replace(block["path"], r"/\d+:", "/"), block["digest"]))
+        return block["path"].rlike(r":(article|main)(\.|/|$)") | ~F.array_contains(F.col("template"), F.concat_ws(" ", F.regexp_replace(block["path"], r"/\d+:", "/"), block["digest"]))
 
     varying = F.when(F.col("template").isNull(), F.col("content")).otherwise(F.filter("content", varies))
     chosen = joined.select("page", "content", varying.alias("varying"))
