@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tracelens.plans import evictions, jobs, machines, models, placement, quality, usage
+from tracelens.plans import advice, evictions, jobs, machines, models, placement, quality, runs, usage
 
 ANALYSES = {
     "cpu_capacity_distribution": machines.cpu_capacity_distribution_job,
@@ -58,6 +58,12 @@ ANALYSES = {
     "user_eviction_exposure": evictions.user_eviction_exposure_job,
     "priority_class_mix_per_hour": evictions.priority_class_mix_per_hour_job,
     "pending_tasks_per_hour": evictions.pending_tasks_per_hour_job,
+    "task_runs": runs.task_runs_job,
+    "lost_work_by_priority": runs.lost_work_by_priority_job,
+    "outage_impact": runs.outage_impact_job,
+    "eviction_load_relation": runs.eviction_load_relation_job,
+    "memory_request_advice": advice.memory_request_advice_job,
+    "machine_slowdown": advice.machine_slowdown_job,
     "task_requests": usage.task_requests_job,
     "task_consumption": usage.task_consumption_job,
     "request_vs_usage": usage.request_vs_usage_job,

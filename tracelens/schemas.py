@@ -159,6 +159,7 @@ OP_GREATER_THAN = 3
 # Time markers and bucket widths, in microseconds.
 BEFORE_TRACE = 0
 AFTER_TRACE = 2**63 - 1
+TRACE_START = 600_000_000
 TRACE_END = 2_506_200_000_000
 WINDOW_US = 300_000_000
 HOUR_US = 3_600_000_000
