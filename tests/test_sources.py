@@ -5,10 +5,12 @@ import os
 from pyspark.sql import Row
 
 from tracelens import schemas
+from tracelens.sources import loading
 from tracelens.sources import (
     ingest_trace_table,
     read_raw_fields,
     read_report,
+    read_table,
     read_trace_csv,
     write_report,
 )
@@ -88,3 +90,34 @@ def test_report_replaces_output_in_one_sorted_file(spark, scratch):
     back = read_report(spark, path, "priority int, v double").collect()
     assert back == sorted(back, key=lambda r: (r.priority, r.v))
     assert back[0] == Row(priority=0, v=0.0)
+
+
+def test_every_line_of_a_trace_is_accounted_for(spark, scratch):
+    # Lines made up for the test; the task lines above are bad but for the first two and the last.
+    root, out = f"{scratch}/whole_trace", f"{scratch}/loaded_trace"
+    lines = {
+        schemas.MACHINE_EVENTS: ["0,5,0,p,0.5,0.25", "0,5,0,p,0.5,0.25", "0,5,0,P,0.5,0.25", "0,,0,p,1,1", "0,5,0,p,1,NaN", "9223372036854775808,5,0,p,1,1", ""],
+        schemas.MACHINE_ATTRIBUTES: ["0,5,a,,0", "0,5,a,,2", "0,5,a,x,"],
+        schemas.JOB_EVENTS: ["1,,9223372036854775807,0,u,,,"] * 3,
+        schemas.TASK_EVENTS: TASK_LINES,
+        schemas.TASK_CONSTRAINTS: ["1,2,3,0,a, b "],
+        schemas.TASK_USAGE: ["0,1,2,3,4" + "," * 15, "0,1,2,3,4,1e-3,1d" + "," * 13],
+    }
+    for table, rows in lines.items():
+        _write_parts(f"{root}/{table}", [rows[:1], rows[1:]])
+    found = {r.table_name: tuple(r)[1:] for r in loading.load_trace(spark, root, out).collect()}
+    assert found == {
+        schemas.MACHINE_EVENTS: (7, 4, 1, 2),
+        schemas.MACHINE_ATTRIBUTES: (3, 2, 0, 1),
+        schemas.JOB_EVENTS: (3, 0, 2, 1),
+        schemas.TASK_EVENTS: (6, 3, 0, 3),
+        schemas.TASK_CONSTRAINTS: (1, 0, 0, 1),
+        schemas.TASK_USAGE: (2, 1, 0, 1),
+    }
+    assert read_table(spark, out, schemas.JOB_EVENTS).first().job_id == 2**63 - 1
+    assert read_table(spark, out, schemas.TASK_CONSTRAINTS).first().attribute_value == " b "
+    bad = {(r.table_name, r.line): r.problems for r in spark.read.parquet(f"{out}/{loading.QUARANTINE}").collect()}
+    assert bad[schemas.MACHINE_EVENTS, "0,,0,p,1,1"] == ["machine_id is missing"]
+    assert bad[schemas.MACHINE_EVENTS, "0,5,0,p,1,NaN"] == ["capacity_memory is not of type double"]
+    assert bad[schemas.MACHINE_ATTRIBUTES, "0,5,a,,2"] == ["attribute_deleted is not of type boolean"]
+    assert bad[schemas.TASK_EVENTS, "12,,8,1"] == ["4 fields instead of 13", "event_type is missing", "priority is missing"]

@@ -1,9 +1,14 @@
-"""Run one analysis from the command line and write its result as Parquet.
+"""Run an analysis, report, load or stream from the command line.
 
     python -m tracelens <analysis> <trace_root> <output> [--fmt csv]
+    python -m tracelens <report> <trace_root> <output> [--fmt csv]
+    python -m tracelens load_trace <raw_root> <output>
+    python -m tracelens <stream> <folder> <output> --checkpoint <folder>
     python -m tracelens --list
 
-``trace_root`` holds ``<table>.parquet`` (or raw ``<table>/part-*.csv.gz``
+An analysis writes its result as Parquet. Reports and loads write their own files
+and print a summary. A stream takes in the files that arrived in its folder since
+its last run with the same checkpoint. ``trace_root`` holds ``<table>.parquet`` (or raw ``<table>/part-*.csv.gz``
 folders with ``--fmt csv``). Set ``--master`` for a local run; on a cluster,
 ship the package with ``--py-files`` and submit this file with
 ``spark-submit`` and the cluster's own settings.
@@ -15,6 +20,8 @@ import argparse
 import sys
 
 from tracelens.plans import advice, evictions, jobs, machines, models, placement, quality, runs, usage
+from tracelens.sources import loading
+from tracelens.streaming import streams
 
 ANALYSES = {
     "cpu_capacity_distribution": machines.cpu_capacity_distribution_job,
@@ -96,29 +103,60 @@ ANALYSES = {
     "machine_anomaly_scores": models.machine_anomaly_scores_job,
 }
 
+#: Jobs that write their own files: functions of (spark, root, output, fmt).
+WRITERS = {
+    "load_trace": lambda spark, root, output, fmt: loading.load_trace(spark, root, output),
+    "machine_capacity_report": machines.machine_capacity_report,
+    "request_usage_report": usage.request_usage_report,
+    "cpu_usage_by_priority_report": usage.cpu_usage_by_priority_report,
+    "dedup_task_events": quality.dedup_task_events,
+}
+
+#: Functions of (spark, source folder, output, checkpoint).
+STREAMS = {
+    "stream_evictions_per_hour": streams.run_evictions_per_hour,
+    "stream_machine_cpu_sliding": streams.run_machine_cpu_sliding,
+    "stream_dedup_usage": streams.run_dedup_usage,
+    "stream_usage_ingest": streams.run_incremental_usage_ingest,
+    "stream_job_status": streams.run_job_status_upsert,
+    "stream_running_tasks": streams.run_running_tasks,
+    "stream_machine_state": streams.run_machine_state_upsert,
+    "stream_machine_attributes": streams.run_machine_attributes_upsert,
+    "stream_task_sessions": streams.run_task_sessions,
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tracelens", description=__doc__.split("\n")[0])
-    parser.add_argument("analysis", nargs="?", help="analysis name (see --list)")
+    parser.add_argument("analysis", nargs="?", help="name of an analysis, report, load or stream (see --list)")
     parser.add_argument("root", nargs="?", help="trace folder")
-    parser.add_argument("output", nargs="?", help="Parquet output path (must not exist)")
+    parser.add_argument("output", nargs="?", help="output path (must not exist for analyses and loads)")
     parser.add_argument("--fmt", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--checkpoint", help="folder that remembers what a stream has taken in")
     parser.add_argument("--master", default=None, help="e.g. local[8]; omit under spark-submit")
     parser.add_argument("--list", action="store_true", help="list analyses and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(ANALYSES)))
+        print("\n".join(sorted([*ANALYSES, *WRITERS, *STREAMS])))
         return 0
-    if not (args.analysis and args.root and args.output) or args.analysis not in ANALYSES:
-        parser.error("give a known analysis, a trace folder and an output path")
+    name = args.analysis
+    if not (name and args.root and args.output) or name not in {*ANALYSES, *WRITERS, *STREAMS}:
+        parser.error("give a known name, a trace folder and an output path")
+    if name in STREAMS and not args.checkpoint:
+        parser.error("a stream needs --checkpoint")
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"tracelens-{args.analysis}")
+    builder = SparkSession.builder.appName(f"tracelens-{name}")
     if args.master:
         builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    ANALYSES[args.analysis](spark, args.root, args.fmt).write.parquet(args.output)
+    if name in ANALYSES:
+        ANALYSES[name](spark, args.root, args.fmt).write.parquet(args.output)
+    elif name in WRITERS:
+        WRITERS[name](spark, args.root, args.output, args.fmt).show(truncate=False)
+    else:
+        print(STREAMS[name](spark, args.root, args.output, args.checkpoint).count(), "rows in the table now")
     spark.stop()
     return 0
 
