@@ -27,6 +27,9 @@ BYTE_WEIGHT = 1e6
 #: Segments in a generation, and piece pairs, that a transducer remembers.
 REMEMBERED = 150_000
 
+#: Marks the end of a piece in the prefix tree; no character is empty.
+END = ""
+
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
 
@@ -66,6 +69,13 @@ class PieceTransducer:
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback, so texts could not be decoded exactly")
         self.longest = max(map(len, self.costs), default=1)
+        # The pieces' arcs as a prefix tree: characters lead to subtrees, and the key END marks a whole piece.
+        self.tree: dict = {}
+        for piece in self.costs:
+            node = self.tree
+            for character in piece:
+                node = node.setdefault(character, {})
+            node[END] = {}
         # Where no piece can reach across, a text falls apart into independent segments.
         joined = {c for piece in self.costs if len(piece) > 1 for c in piece}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.costs) or "\n" in joined:
@@ -73,7 +83,7 @@ class PieceTransducer:
         else:
             self.segments = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.known = _Segments(self.shortest_path)
-        self.allowed: dict[str, bool] = {}
+        self.allowed: dict[tuple[str, str], bool] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; an empty text has none."""
@@ -95,6 +105,21 @@ class PieceTransducer:
             start = end
         return path
 
+    def arcs(self, text: str, start: int) -> list[int]:
+        """Ends of all arcs from a place in the text, in order; a character that is no piece has one of bytes."""
+        node, end = self.tree, start
+        ends = [start + 1]
+        for character in text[start : start + self.longest]:
+            if character not in node:
+                break
+            node = node[character]
+            end += 1
+            if END in node:
+                ends.append(end)
+        if len(ends) > 1 and ends[1] == start + 1:
+            del ends[0]
+        return ends
+
     def _free_path(self, text: str) -> list[int]:
         """Ends of the pieces in a merge model.
 
@@ -102,42 +127,39 @@ class PieceTransducer:
         shortest one. Longer arcs are tried first; a state without a way on
         (a place and the piece before it) is left and never entered again.
         """
-        costs, allowed, longest, size = self.costs, self.allowed, self.longest, len(text)
-        ends, previous, dead = [0], [""], set()
-        start, left, end = 0, "", min(longest, size)
+        costs, allowed, size = self.costs, self.allowed, len(text)
+        ends, previous, open_arcs, dead = [0], [""], [self.arcs(text, 0)], set()
+        start, left, arcs = 0, "", open_arcs[0]
         while start < size:
-            while end > start:
+            while arcs:
+                end = arcs.pop()
                 piece = text[start:end]
-                if piece in costs:
-                    if not left or left not in costs:
-                        ok = True
-                    elif (ok := allowed.get(left + "\0" + piece)) is None:
+                if left in costs and piece in costs:
+                    if (ok := allowed.get((left, piece))) is None:
                         ok = self.may_follow(left, piece)
-                    if ok and (not dead or (end, piece) not in dead):
-                        break
-                elif end == start + 1:
+                    if not ok:
+                        continue
+                if not dead or (end, piece) not in dead:
+                    ends.append(end)
+                    previous.append(piece)
+                    start, left, arcs = end, piece, self.arcs(text, end)
+                    open_arcs.append(arcs)
                     break
-                end -= 1
-            if end > start:
-                ends.append(end)
-                previous.append(piece)
-                start, left, end = end, piece, min(end + longest, size)
             else:
                 dead.add((start, left))
-                end = ends.pop() - 1
-                previous.pop()
-                start, left = ends[-1], previous[-1]
+                ends.pop(), previous.pop(), open_arcs.pop()
+                start, left, arcs = ends[-1], previous[-1], open_arcs[-1]
         return ends[1:]
 
     def _least_path(self, text: str) -> list[int]:
-        """Ends of the pieces in a unigram model: Viterbi search over the places in the text."""
+        """Ends of the pieces in a unigram model, by the least weight of each place in the text."""
         weight, before = [0.0] + [float("inf")] * len(text), [0] * (len(text) + 1)
-        for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
+        for start in range(len(text)):
+            for end in self.arcs(text, start):
                 arc = self.costs.get(text[start:end])
-                cost = arc[1] if arc else BYTE_WEIGHT if end == start + 1 else float("inf")
-                if weight[start] + cost < weight[end]:
-                    weight[end], before[end] = weight[start] + cost, start
+                cost = weight[start] + (arc[1] if arc else BYTE_WEIGHT)
+                if cost < weight[end]:
+                    weight[end], before[end] = cost, start
         ends = [len(text)]
         while before[ends[-1]]:
             ends.append(before[ends[-1]])
@@ -145,7 +167,7 @@ class PieceTransducer:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the joint text of two pieces would end with exactly these two."""
-        pair = left + "\0" + right
+        pair = left, right
         found = self.allowed.get(pair)
         if found is None:
             if len(self.allowed) >= REMEMBERED:
