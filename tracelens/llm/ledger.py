@@ -86,9 +86,10 @@ def scan_secrets(documents: DataFrame, ledger: str, text: str = "text", output:
     address = F.sha2(whole.cast("binary"), 256)
     current = F.col("rule_version") == RULE_VERSION
     scanned = _entries(spark, ledger).where(current).select("content")
-    unseen = documents.select(address.alias("content"), whole.alias("blob")).join(scanned, "content", "left_anti")
+    # Copies collapse within each task, before contents move.
+    contents = documents.select(address.alias("content"), whole.alias("blob")).dropDuplicates(["content"])
     (
-        unseen.dropDuplicates(["content"])
+        contents.join(scanned, "content", "left_anti")
         .select("content", F.lit(RULE_VERSION).alias("rule_version"), secret_spans(F.col("blob")).alias("spans"))
         .write.mode("append")
         .parquet(ledger)

@@ -35,8 +35,11 @@ FRAGMENTS = 8
 #: Common shingles put last in the order. The number changes only how much is compared, never the result.
 COMMON_SHINGLES = 200_000
 
-#: Bits of the maps that mark documents and shingles (2 MB). Larger maps only save work on very large inputs.
-MARKS = 1 << 24
+#: Most bits of a map that marks documents or shingles (32 MB), and bits for each of them below that.
+#: A smaller map lets more rows through that are not marked, which costs work but changes no result.
+MARKS, MARKS_EACH = 1 << 28, 32
+#: Bytes of text handled at once; the arrays made from it are some twenty times as large.
+SLICE = 250_000
 
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 
@@ -84,10 +87,16 @@ def sketches(text_of: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> pa.A
     return pa.ListArray.from_arrays(starts.astype(np.int32), bits)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    # The worker may still hold free memory from tasks of other operators.
+    pa.default_memory_pool().release_unused()
+    return text_slices(texts, SLICE)
+
+
 def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several texts of a slice share. One that is common overall is common in some slice."""
     for batch in batches:
-        for texts in text_slices(batch.column(0)):
+        for texts in _slices(batch.column(0)):
             hashes, counts = np.unique(shingle_sets(texts)[1], return_counts=True)
             yield pa.record_batch({"shingle": hashes[counts > 1], "n": counts[counts > 1]})
 
@@ -122,22 +131,23 @@ def _set_column(spark: SparkSession, common: np.ndarray, text: Column) -> Column
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([describe(part) for part in text_slices(texts)] or [pa.array([], SET)])
+            yield pa.concat_arrays([describe(part) for part in _slices(texts)] or [pa.array([], SET)])
 
     return F.arrow_udf(run, SET_DDL).asNondeterministic()(text)
 
 
-def _marked(some: DataFrame) -> Column:
-    """Whether a row's value is in the one column of ``some``; a few other values pass too.
+def _marked(some: DataFrame, n: int) -> Column:
+    """Whether a row's value is in the one column of ``some``, which has about ``n`` values; a few others pass too.
 
-    The values are hashed into a bitmap of fixed size, which is sent to all
+    The values are hashed into a bitmap of bounded size, which is sent to all
     tasks, so that large rows need not move to be filtered.
     """
-    slot = F.pmod(F.xxhash64(some.columns[0]), F.lit(MARKS))
+    marks = min(MARKS, 64 << (n * MARKS_EACH // 64).bit_length())
+    slot = F.pmod(F.xxhash64(some.columns[0]), F.lit(marks))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("slot", F.lit(64)).cast("int"))
     words = some.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
     rows = words.toPandas()
-    bitmap = np.zeros(MARKS // 64, np.int64)
+    bitmap = np.zeros(marks // 64, np.int64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     shared = some.sparkSession.sparkContext.broadcast(bitmap)
 
@@ -153,7 +163,7 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The shingles of each document by fragment of the hash range."""
     for batch in batches:
         start = 0
-        for texts in text_slices(batch.column(1)):
+        for texts in _slices(batch.column(1)):
             text_of, hashes = shingle_sets(texts)
             fragment = (hashes.view(np.uint64) >> np.uint64(32)).astype(np.int64) * FRAGMENTS >> 32
             group = text_of * FRAGMENTS + fragment
@@ -196,7 +206,7 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v with their sizes) that are similar, from overlaps counted by fragment."""
     pairs = stored(_near(pairs, sets), "near-pairs")
-    involved = _marked(pairs.select(F.explode(F.array("u", "v")).alias("doc")))
+    involved = _marked(pairs.select(F.explode(F.array("u", "v")).alias("doc")), 2 * pairs.count())
     parts = texts.where("doc IS NOT NULL").where(involved).mapInArrow(_fragments, "doc bigint, fragment int, shingles array<bigint>")
     parts = stored(parts, "shingle-fragments")
     left = parts.select(F.col("doc").alias("u"), "fragment", F.col("shingles").alias("a"))
@@ -237,10 +247,10 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     filled = sets.where("n > 0 AND doc IS NOT NULL")
     classes = filled.groupBy("low", "high", "n").agg(F.min("doc").alias("class_id"))
-    heads = filled.where(_marked(classes.select(F.col("class_id").alias("doc"))))
+    heads = filled.where(_marked(classes.select(F.col("class_id").alias("doc")), sets.count()))
     places = heads.select("doc", "n", F.posexplode("first").alias("place", "shingle"))
     repeated = stored(places.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated-shingles")
-    places = stored(places.where(_marked(repeated)), "shared-shingles")
+    places = stored(places.where(_marked(repeated, repeated.count())), "shared-shingles")
 
     member = F.struct("doc", "n", "place")
     central = places.groupBy("shingle").agg(F.min_by(member, F.struct(F.col("place") / F.col("n"), "doc")).alias("b"))
