@@ -20,36 +20,50 @@ from tracelens.llm.shingle_join import shingle_components
 from tracelens.llm.storage import read_table, stored
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without text or without a letter."""
     model = learn_languages(docs.where(~is_held_out(F.col("doc_id"))))
-    found = docs.withColumn("found_language", predicted_language(spark, model, F.col("text")))
-    return found.where(F.col("found_language.lang") != UNDETERMINED).select(*docs.columns)
+    found = unused(docs, "found")
+    named = docs.withColumn(found, predicted_language(spark, model, F.col("text")))
+    return named.where(F.col(found)["lang"] != UNDETERMINED).drop(found)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one copy of each passage that repeats, and drop documents of which nothing else was left."""
     left = remove_repeated_chunks(docs).where(F.trim("text") != "")
-    return left.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
     others = shingle_components(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that carry passages of benchmark items in a twentieth of their words or more."""
-    found = benchmark_passages(docs, read_table(spark, root, "benchmark"), output="found_passages")
-    return found.where(~is_contaminated(F.col("found_passages"))).select(*docs.columns)
+    found = unused(docs, "found")
+    marked = benchmark_passages(docs, read_table(spark, root, "benchmark"), output=found)
+    return marked.where(~is_contaminated(F.col(found))).drop(found)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add the piece ids of each text, and whether they decode to the same text."""
+    """Add the piece ids of each text (``pieces``), and whether they decode to the same text (``exact``).
+
+    Where the documents have such columns already, the new ones get longer names.
+    """
     model = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    found = docs.withColumn("found_pieces", encoded(spark, F.col("text"), model))
-    return found.select(*docs.columns, "found_pieces.pieces", "found_pieces.exact")
+    found = unused(docs, "found")
+    new = [F.col(found)[c].alias(unused(docs, c)) for c in ("pieces", "exact")]
+    return docs.withColumn(found, encoded(spark, F.col("text"), model)).select("*", *new).drop(found)
 
 
 STAGES = [
