@@ -224,6 +224,20 @@ def test_articles_that_most_pages_of_a_host_carry_stay_whole(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Title One Edited {i} Three" for i in range(8)}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<article class="post no-comments"><p>One</article>', "One"),
+        ('<div class="layout has-sidebar"><p>One<div class="left sidebar">No</div></div>', "One"),
+        ('<article><p>One<div class="social-history"><p>Two</div></article>', "One Two"),
+        ('<article><p>One <span class="advert">buy <span>now</span></span>two</p><p>Three</article>', "One two Three"),
+        ('<p>One <b class="ad">buy</p><p>Two <b id="title">three</b></p><div class="commentList">No</div>', "One Two three"),
+    ],
+)
+def test_names_tell_what_is_not_text(spark, page, text):
+    assert main_text(spark.createDataFrame([(1, "x", page)], "page_id long, url string, html string")).first().text == text
+
+
 @pytest.mark.parametrize("text", ODD)
 def test_long_and_odd_texts_have_measures(text):
     assert len(text_measures(pa.array([text or ""], pa.large_string())).to_pylist()[0]) == len(MEASURES)

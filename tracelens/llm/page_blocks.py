@@ -25,6 +25,9 @@ FRAME_WORDS = frozenset(
     "reply replies disqus respond share sharing social related recommended newsletter subscribe subscription signup login "
     "pagination pager toolbar widget".split()
 )
+#: Words that only say what kind of element carries the words before them, and words that begin a mere state.
+CARRIERS = frozenset("area bar block body box buttons container content inner item items left link links list panel right row section slot text top wrap wrapper".split())
+STATES = frozenset("has is no not with without show hide".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar".split())
 
 #: Elements nested deeper than this share the path of the one above them.
@@ -49,6 +52,14 @@ class _Element:
         self.tag, self.path, self.content, self.main, self.children = tag, path, content, main, 0
 
 
+def _names_frame(name: str) -> bool:
+    """Whether a class name or id means a menu, advert or the like, as ``cookie-bar`` does, but not ``has-sidebar`` or ``social-history``."""
+    words = [w.lower() for w in _WORDS.findall(name)]
+    while len(words) > 1 and words[-1] in CARRIERS:
+        words.pop()
+    return bool(words) and words[0] not in STATES and words[-1] in FRAME_WORDS
+
+
 def _labels(attributes: str) -> tuple[str, bool]:
     """Class names and id as part of the element's label, and whether they mark something else than main text."""
     label, frame = "", False
@@ -56,7 +67,7 @@ def _labels(attributes: str) -> tuple[str, bool]:
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             label += "." + re.sub(r"[\d\s/:]+", "-", value)
-            frame |= any(w.lower() in FRAME_WORDS for w in _WORDS.findall(value))
+            frame |= any(map(_names_frame, value.split()))
         elif name == "role":
             frame |= value.lower() in FRAME_ROLES
         else:
@@ -75,6 +86,8 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
     blocks: list[tuple[str, str, bool, bool]] = []
     stack = [_Element("", "", True, False)]
     parts: list[str] = []
+    # Tag of a marked inline element, such as an advert within a sentence, and how many of that tag are open.
+    muted, open_muted = "", 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -86,15 +99,25 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
     for part in _PART.finditer(html):
         text, tag = part["text"], part["tag"]
         if text is not None:
-            parts.append(text)
+            if not muted:
+                parts.append(text)
         elif tag is not None:
             tag = tag.lower()
             if tag in INLINE:
+                if tag in VOID:
+                    continue
+                if muted == tag:
+                    open_muted += -1 if part["end"] else 1
+                    muted = muted if open_muted else ""
+                elif not muted and not part["end"] and part["attributes"] and _labels(part["attributes"])[1]:
+                    muted, open_muted = tag, 1
                 continue
             if tag == "br":
                 parts.append(" ")
                 continue
             close_block()
+            # An inline element that is never closed ends with its block.
+            muted = ""
             if part["end"]:
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].tag == tag:
@@ -110,6 +133,8 @@ def page_blocks(html: str) -> list[tuple[str, str, bool]]:
                 stack.pop()
             parent = stack[-1]
             label, frame = _labels(part["attributes"]) if part["attributes"] else ("", False)
+            # The names of an article tell what it is about, not that it is something else.
+            frame = frame and tag not in ("article", "main", "html", "body")
             outside = frame or tag in HIDDEN or tag in FRAME or tag == "header" and not parent.main
             main = parent.main or tag in ("article", "main") and not outside
             path = f"{parent.path}/{parent.children}:{tag}{label}" if len(stack) <= DEPTH else parent.path
