@@ -27,6 +27,8 @@ BYTE_WEIGHT = 1e6
 #: Segments in a generation, and piece pairs, that a transducer remembers.
 REMEMBERED = 150_000
 
+#: Two piece ids are remembered as one number, the first times this plus the second.
+PAIR = 1 << 32
 #: Marks the end of a piece in the prefix tree; no character is empty.
 END = ""
 
@@ -83,7 +85,7 @@ class PieceTransducer:
         else:
             self.segments = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
         self.known = _Segments(self.shortest_path)
-        self.allowed: dict[tuple[str, str], bool] = {}
+        self.allowed: dict[int, bool] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids of a whole text; an empty text has none."""
@@ -135,7 +137,7 @@ class PieceTransducer:
                 end = arcs.pop()
                 piece = text[start:end]
                 if left in costs and piece in costs:
-                    if (ok := allowed.get((left, piece))) is None:
+                    if (ok := allowed.get(costs[left][0] * PAIR + costs[piece][0])) is None:
                         ok = self.may_follow(left, piece)
                     if not ok:
                         continue
@@ -167,7 +169,7 @@ class PieceTransducer:
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging the joint text of two pieces would end with exactly these two."""
-        pair = left, right
+        pair = self.costs[left][0] * PAIR + self.costs[right][0]
         found = self.allowed.get(pair)
         if found is None:
             if len(self.allowed) >= REMEMBERED:

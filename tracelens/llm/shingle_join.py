@@ -17,9 +17,11 @@ between components is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,12 +138,8 @@ def _set_column(spark: SparkSession, common: np.ndarray, text: Column) -> Column
     return F.arrow_udf(run, SET_DDL).asNondeterministic()(text)
 
 
-def _marked(some: DataFrame, n: int) -> Column:
-    """Whether a row's value is in the one column of ``some``, which has about ``n`` values; a few others pass too.
-
-    The values are hashed into a bitmap of bounded size, which is sent to all
-    tasks, so that large rows need not move to be filtered.
-    """
+def _bitmap(some: DataFrame, n: int) -> tuple[Column, Broadcast]:
+    """A bitmap of bounded size for the one column of ``some``, with about ``n`` values, and the place of a row's value in it."""
     marks = min(MARKS, 64 << (n * MARKS_EACH // 64).bit_length())
     slot = F.pmod(F.xxhash64(some.columns[0]), F.lit(marks))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("slot", F.lit(64)).cast("int"))
@@ -149,19 +147,29 @@ def _marked(some: DataFrame, n: int) -> Column:
     rows = words.toPandas()
     bitmap = np.zeros(marks // 64, np.int64)
     bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    shared = some.sparkSession.sparkContext.broadcast(bitmap)
+    return slot, some.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _at(bitmap: np.ndarray, slots: pa.Array) -> pa.Array:
+    slots = slots.to_numpy(zero_copy_only=False)
+    return pa.array((bitmap[slots // 64] >> (slots % 64)) & 1 == 1)
+
+
+def _marked(some: DataFrame, n: int) -> Column:
+    """Whether a row's value is in ``some``; a few other values pass too. Large rows need not move for it."""
+    slot, shared = _bitmap(some, n)
 
     def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for slots in batches:
-            slots = slots.to_numpy(zero_copy_only=False)
-            yield pa.array((shared.value[slots // 64] >> (slots % 64)) & 1 == 1)
+            yield _at(shared.value, slots)
 
     return F.arrow_udf(look, "boolean").asNondeterministic()(slot)
 
 
-def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles of each document by fragment of the hash range."""
+def _fragments(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The shingles of each marked document by fragment of the hash range."""
     for batch in batches:
+        batch = batch.filter(_at(marks.value, batch.column(2)))
         start = 0
         for texts in _slices(batch.column(1)):
             text_of, hashes = shingle_sets(texts)
@@ -206,8 +214,10 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (u, v with their sizes) that are similar, from overlaps counted by fragment."""
     pairs = stored(_near(pairs, sets), "near-pairs")
-    involved = _marked(pairs.select(F.explode(F.array("u", "v")).alias("doc")), 2 * pairs.count())
-    parts = texts.where("doc IS NOT NULL").where(involved).mapInArrow(_fragments, "doc bigint, fragment int, shingles array<bigint>")
+    # Marked rows are picked by the worker that cuts them, since a second one beside it takes memory.
+    slot, marks = _bitmap(pairs.select(F.explode(F.array("u", "v")).alias("doc")), 2 * pairs.count())
+    involved = texts.where("doc IS NOT NULL").select("doc", "text", slot.alias("slot"))
+    parts = involved.mapInArrow(partial(_fragments, marks=marks), "doc bigint, fragment int, shingles array<bigint>")
     parts = stored(parts, "shingle-fragments")
     left = parts.select(F.col("doc").alias("u"), "fragment", F.col("shingles").alias("a"))
     right = parts.select(F.col("doc").alias("v"), "fragment", F.col("shingles").alias("b"))
