@@ -257,7 +257,9 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
 
     filled = sets.where("n > 0 AND doc IS NOT NULL")
     classes = filled.groupBy("low", "high", "n").agg(F.min("doc").alias("class_id"))
-    heads = filled.where(_marked(classes.select(F.col("class_id").alias("doc")), sets.count()))
+    # Stored, so that no later stage runs this Python filter and another one at once.
+    heads = filled.select("doc", "n", "first").where(_marked(classes.select(F.col("class_id").alias("doc")), sets.count()))
+    heads = stored(heads, "class-heads")
     places = heads.select("doc", "n", F.posexplode("first").alias("place", "shingle"))
     repeated = stored(places.groupBy("shingle").count().where("count > 1").select("shingle"), "repeated-shingles")
     places = stored(places.where(_marked(repeated, repeated.count())), "shared-shingles")
