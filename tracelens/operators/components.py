@@ -4,8 +4,8 @@ Alternating large-star and small-star rounds (Kiveris, Lattanzi, Mirrokni,
 Rastogi and Vassilvitskii, "Connected Components in MapReduce and Beyond",
 SoCC 2014) turn every component into a star around its smallest node in
 O(log² n) rounds. Each round is a grouped ``min`` and an equi-join on the
-node id, so a hub node's edges are pre-aggregated map-side and its join
-partition can be split by adaptive skew handling. Each round's edge set is
+node id. A hub node's edges are pre-aggregated map-side for the ``min``, but
+meet in one task of the join. Each round's edge set is
 checkpointed to the shared checkpoint folder, which cuts the lineage and lets
 a lost executor recompute only the current round.
 """
