@@ -19,9 +19,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tracelens.plans import advice, evictions, jobs, machines, models, placement, quality, runs, usage
+from tracelens.plans import advice, evictions, jobs, machines, models, placement, pressure, quality, runs, usage
 from tracelens.sources import loading
-from tracelens.streaming import streams
+from tracelens.streaming import priority_load, streams
 
 ANALYSES = {
     "cpu_capacity_distribution": machines.cpu_capacity_distribution_job,
@@ -38,6 +38,7 @@ ANALYSES = {
     "machine_window_utilization": placement.machine_window_utilization_job,
     "machine_request_overcommit": placement.machine_request_overcommit_job,
     "constrained_task_candidates": placement.constrained_task_candidates_job,
+    "constraint_pressure_per_hour": pressure.constraint_pressure_per_hour_job,
     "tasks_per_job": jobs.tasks_per_job_job,
     "avg_tasks_per_job": jobs.avg_tasks_per_job_job,
     "job_classes": jobs.job_classes_job,
@@ -115,6 +116,10 @@ WRITERS = {
 #: Functions of (spark, source folder, output, checkpoint).
 STREAMS = {
     "stream_evictions_per_hour": streams.run_evictions_per_hour,
+    # Its folder holds the two folders task_events and task_usage.
+    "stream_cpu_by_priority": lambda spark, root, out, checkpoint: priority_load.run_cpu_by_priority(
+        spark, f"{root}/task_events", f"{root}/task_usage", out, checkpoint
+    ),
     "stream_machine_cpu_sliding": streams.run_machine_cpu_sliding,
     "stream_dedup_usage": streams.run_dedup_usage,
     "stream_usage_ingest": streams.run_incremental_usage_ingest,

@@ -114,7 +114,7 @@ def _as_long(c: Column) -> Column:
     return c.try_cast("long")
 
 
-def _satisfies(op: Column, value: Column, mvalue: Column, present: Column) -> Column:
+def constraint_met(op: Column, value: Column, mvalue: Column, present: Column) -> Column:
     """Whether a machine meets one constraint; ``present`` says whether the
     machine has the attribute at all. Unknown operators are never met."""
     return F.coalesce(
@@ -181,7 +181,7 @@ def constrained_task_candidates(
     # Machines meeting each distinct constraint that needs the attribute.
     needs = kinds.where(F.col("op") != schemas.OP_NOT_EQUAL)
     meets = needs.join(attrs, "name", "inner").where(
-        _satisfies(F.col("op"), F.col("value"), F.col("mvalue"), present)
+        constraint_met(F.col("op"), F.col("value"), F.col("mvalue"), present)
     ).select(*_C, "machine_id")
     n_meets = meets.groupBy(*_C).agg(F.count(F.lit(1)).alias("n_meet"))
 
@@ -205,7 +205,7 @@ def constrained_task_candidates(
         .groupBy("cset", "machine_id")
         .agg(
             F.bool_and(
-                _satisfies(
+                constraint_met(
                     F.col("op"), F.col("value"), F.col("mvalue"), F.coalesce(F.col("_has"), F.lit(False))
                 )
             ).alias("ok")
