@@ -12,6 +12,7 @@ QUERIES = [
     (runs.task_runs_job, runs.TASK_RUNS_SQL),
     (runs.lost_work_by_priority_job, runs.LOST_WORK_BY_PRIORITY_SQL),
     (runs.outage_impact_job, runs.OUTAGE_IMPACT_SQL),
+    (runs.user_peak_demand_job, runs.USER_PEAK_DEMAND_SQL),
     (runs.eviction_load_relation_job, runs.EVICTION_LOAD_RELATION_SQL),
     (advice.memory_request_advice_job, advice.MEMORY_REQUEST_ADVICE_SQL),
     (advice.machine_slowdown_job, advice.MACHINE_SLOWDOWN_SQL),
@@ -109,3 +110,17 @@ def test_slow_machines_stand_out(spark):
     found = {r.machine_id: r for r in advice.machine_slowdown(usage(spark, rows)).collect()}
     assert set(found) == {1, 2, 3} and (found[3].n_samples, found[3].n_jobs, found[3].slowdown) == (8, 2, 1.5)
     assert found[1].slowdown == 0.8
+
+
+def test_peak_demand_of_users(spark):
+    h = schemas.HOUR_US
+
+    def row(t, job, kind, user="u", cpu=None, memory=None):
+        return (t, None, job, 0, 1, kind, user, 0, 0, cpu, memory, None, None)
+
+    rows = [row(5, 1, 1, cpu=0.5), row(h, 1, 4, cpu=0.25), row(h, 2, 1, memory=0.5), row(h, 2, 1, memory=0.5)]
+    # One run starts as another ends; the peak of two comes an hour later and again at the end.
+    rows += [row(2 * h + 1, 3, 1, cpu=0.375), row(3 * h, 3, 2), row(9 * h, 4, 1), row(1, 5, 1, user=None), row(1, 6, 1, user="U "), row(2, 7, 0, user="v")]
+    te = spark.createDataFrame(rows, schemas.schema(schemas.TASK_EVENTS))
+    assert sorted(map(tuple, runs.user_peak_demand(te).collect())) == [("U ", 1, 1, 0.0, 0.0), ("u", 2, 2 * h + 1, 0.5, 0.5)]
+    assert runs.user_peak_demand(te.limit(0)).count() == 0

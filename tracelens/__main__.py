@@ -19,7 +19,20 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tracelens.plans import advice, evictions, jobs, machines, models, placement, pressure, quality, runs, usage
+from tracelens.plans import (
+    advice,
+    consolidation,
+    evictions,
+    jobs,
+    machines,
+    models,
+    placement,
+    pressure,
+    quality,
+    reconciliation,
+    runs,
+    usage,
+)
 from tracelens.sources import loading
 from tracelens.streaming import priority_load, streams
 
@@ -70,6 +83,8 @@ ANALYSES = {
     "lost_work_by_priority": runs.lost_work_by_priority_job,
     "outage_impact": runs.outage_impact_job,
     "eviction_load_relation": runs.eviction_load_relation_job,
+    "user_peak_demand": runs.user_peak_demand_job,
+    "machine_consolidation_plan": consolidation.machine_consolidation_plan_job,
     "memory_request_advice": advice.memory_request_advice_job,
     "machine_slowdown": advice.machine_slowdown_job,
     "task_requests": usage.task_requests_job,
@@ -110,6 +125,7 @@ WRITERS = {
     "machine_capacity_report": machines.machine_capacity_report,
     "request_usage_report": usage.request_usage_report,
     "cpu_usage_by_priority_report": usage.cpu_usage_by_priority_report,
+    "trace_reconciliation": reconciliation.trace_reconciliation,
     "dedup_task_events": quality.dedup_task_events,
 }
 

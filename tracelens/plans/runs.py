@@ -181,6 +181,41 @@ def eviction_load_relation(te: DataFrame, tu: DataFrame, me: DataFrame) -> DataF
     )
 
 
+def user_peak_demand(te: DataFrame) -> DataFrame:
+    """Per user: the most runs in progress at one moment, when that was first, and the most CPU and memory requested.
+
+    A user's runs are added up hour by hour, and within each hour from the
+    total before it, so that a user who owns a large share of all runs is
+    spread over many tasks. Requests are exact decimals: what a run adds at its
+    start is gone at its end.
+    """
+    amounts = ("tasks", "cpu", "memory")
+    exact = "decimal(38,18)"
+    facts = te.where(not_null(*TASK_KEY)).groupBy(*TASK_KEY).agg(
+        F.min("user_name").alias("user_name"),
+        F.lit(1).cast(exact).alias("tasks"),
+        *[F.coalesce(F.max(f"{a}_request"), F.lit(0.0)).cast(exact).alias(a) for a in amounts[1:]],
+    )
+    runs = run_intervals(te).withColumn("until", F.coalesce("end_time", "next_start")).join(facts.where("user_name IS NOT NULL"), TASK_KEY)
+    start = F.struct(F.col("start_time").alias("at"), *amounts)
+    end = F.struct(F.col("until").alias("at"), *[(-F.col(a)).alias(a) for a in amounts])
+    changes = runs.select("user_name", F.inline(F.array(start, end))).where("at IS NOT NULL")
+    changes = changes.groupBy("user_name", "at", F.expr(f"at div {schemas.HOUR_US}").alias("hour")).agg(*[F.sum(a).cast(exact).alias(a) for a in amounts])
+
+    earlier = Window.partitionBy("user_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = changes.groupBy("user_name", "hour").agg(*[F.sum(a).alias(a) for a in amounts])
+    before = hours.select("user_name", "hour", *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"{a}_before") for a in amounts])
+    upto = Window.partitionBy("user_name", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = changes.select("user_name", "hour", "at", *[F.sum(a).over(upto).alias(a) for a in amounts])
+    totals = within.join(before, ["user_name", "hour"]).select("user_name", "at", *[(F.col(a) + F.col(f"{a}_before")).alias(a) for a in amounts])
+    most = F.max(F.struct("tasks", (-F.col("at")).alias("earliest")))
+    return totals.groupBy("user_name").agg(
+        most["tasks"].cast("bigint").alias("peak_tasks"),
+        (-most["earliest"]).alias("peak_time"),
+        *[F.max(a).cast("double").alias(f"peak_{a}_request") for a in amounts[1:]],
+    )
+
+
 def task_runs_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     return task_runs(read_table(spark, root, schemas.TASK_EVENTS, fmt), read_table(spark, root, schemas.TASK_USAGE, fmt))
 
@@ -193,6 +228,10 @@ def outage_impact_job(spark: SparkSession, root: str, fmt: str = "parquet") -> D
     return outage_impact(read_table(spark, root, schemas.MACHINE_EVENTS, fmt), read_table(spark, root, schemas.TASK_EVENTS, fmt))
 
 
+def user_peak_demand_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    return user_peak_demand(read_table(spark, root, schemas.TASK_EVENTS, fmt))
+
+
 def eviction_load_relation_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     tables = (schemas.TASK_EVENTS, schemas.TASK_USAGE, schemas.MACHINE_EVENTS)
     return eviction_load_relation(*[read_table(spark, root, t, fmt) for t in tables])
@@ -201,7 +240,7 @@ def eviction_load_relation_job(spark: SparkSession, root: str, fmt: str = "parqu
 # --------------------------------------------------------------------------
 # The same results as SQL
 
-_RUNS_SQL = """
+RUNS_SQL = """
 e AS (SELECT * FROM task_events WHERE job_id IS NOT NULL AND task_index IS NOT NULL
       AND event_time IS NOT NULL AND event_time <> 9223372036854775807),
 s AS (SELECT job_id, task_index, event_time AS start_time, max(machine_id) AS machine_id
@@ -217,7 +256,7 @@ runs AS (SELECT n.job_id, n.task_index, n.start_time, n.machine_id, x.end_time,
 """
 
 TASK_RUNS_SQL = f"""
-WITH {_RUNS_SQL},
+WITH {RUNS_SQL},
 u AS (SELECT DISTINCT * FROM task_usage),
 c AS (SELECT r.job_id, r.task_index, r.start_time,
              sum(u.cpu_rate * CASE WHEN u.end_time > u.start_time THEN (u.end_time - u.start_time) / 1000000.0 ELSE 0 END) AS cpu
@@ -235,7 +274,7 @@ FROM ({TASK_RUNS_SQL}) LEFT JOIN ({TASK_PRIORITY_SQL}) USING (job_id, task_index
 """
 
 OUTAGE_IMPACT_SQL = f"""
-WITH {_RUNS_SQL},
+WITH {RUNS_SQL},
 m AS (SELECT * FROM machine_events WHERE machine_id IS NOT NULL AND event_time IS NOT NULL AND event_time <> 9223372036854775807),
 o AS (SELECT DISTINCT machine_id, event_time AS down_time,
              (SELECT min(a.event_time) FROM m a WHERE a.machine_id = m.machine_id AND a.event_type = 0 AND a.event_time >= m.event_time) AS up_time
@@ -262,3 +301,15 @@ SELECT count(*) AS n_windows, count(*) FILTER (n > 0) AS n_eviction_windows, CAS
        CASE WHEN stddev_pop(u) > 0 AND stddev_pop(n) > 0 THEN covar_pop(u, n) / (stddev_pop(u) * stddev_pop(n)) END AS correlation
 FROM c
 """
+
+USER_PEAK_DEMAND_SQL = f"""
+WITH {RUNS_SQL},
+f AS (SELECT job_id, task_index, min(user_name) AS user_name, coalesce(max(cpu_request), 0) AS cpu, coalesce(max(memory_request), 0) AS memory
+      FROM task_events GROUP BY ALL),
+r AS (SELECT *, coalesce(end_time, next_start, 9223372036854775807) AS until FROM runs JOIN f USING (job_id, task_index) WHERE user_name IS NOT NULL),
+m AS (SELECT a.user_name, a.start_time AS t, count(*) AS n, sum(b.cpu) AS cpu, sum(b.memory) AS memory
+      FROM (SELECT DISTINCT user_name, start_time FROM r) a
+      JOIN r b ON b.user_name = a.user_name AND b.start_time <= a.start_time AND b.until > a.start_time GROUP BY ALL)
+SELECT user_name, max(n) AS peak_tasks, arg_max(t, (n, -t)) AS peak_time, max(cpu) AS peak_cpu_request, max(memory) AS peak_memory_request
+FROM m GROUP BY user_name
+"""
