@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +190,17 @@ def test_repeated_rows_do_not_add_to_an_overlap(spark):
     assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (0, 0), (1, 1)]
 
 
+def test_marking_many_values_takes_little_more_memory_than_the_bitmap(spark):
+    tracemalloc.start()
+    try:
+        _, bitmap = shingle_join._bitmap(spark.range(100_000).toDF("doc"), 100_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.bitwise_count(bitmap.value).sum() > 95_000
+    assert peak < 6 * bitmap.value.nbytes
+
+
 def test_sketches_never_differ_more_than_their_sets(spark):
     sizes = [1, 60, 64, 65, 100, 128, 130, 250, 300]
     texts = pa.array([" ".join(f"w{i}" for i in range(n + 4)) for n in sizes], pa.large_string())

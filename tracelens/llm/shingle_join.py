@@ -144,9 +144,10 @@ def _bitmap(some: DataFrame, n: int) -> tuple[Column, Broadcast]:
     slot = F.pmod(F.xxhash64(some.columns[0]), F.lit(marks))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("slot", F.lit(64)).cast("int"))
     words = some.select(slot.alias("slot")).groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    rows = words.toPandas()
     bitmap = np.zeros(marks // 64, np.int64)
-    bitmap[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    # Arrow batches hold the words as plain numbers; as row objects they would take some thirty times the memory.
+    for batch in words.select(F.col("word").cast("int"), "bits").toArrow().to_batches():
+        bitmap[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
     return slot, some.sparkSession.sparkContext.broadcast(bitmap)
 
 
