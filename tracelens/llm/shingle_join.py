@@ -253,7 +253,7 @@ def shingle_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     spark = documents.sparkSession
     rows = documents.select(F.col(f"`{key}`").cast("bigint").alias("doc"), F.col(f"`{text}`").alias("text"))
     counts = rows.select("text").mapInArrow(_common, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toPandas()["shingle"].to_numpy(np.int64)[::-1]
+    common = counts.orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES).toArrow()["shingle"].to_numpy()[::-1]
     sets = stored(rows.select("doc", _set_column(spark, common, F.col("text")).alias("set")).select("doc", "set.*"), "shingle-sets")
 
     filled = sets.where("n > 0 AND doc IS NOT NULL")
