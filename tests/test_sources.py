@@ -121,3 +121,10 @@ def test_every_line_of_a_trace_is_accounted_for(spark, scratch):
     assert bad[schemas.MACHINE_EVENTS, "0,5,0,p,1,NaN"] == ["capacity_memory is not of type double"]
     assert bad[schemas.MACHINE_ATTRIBUTES, "0,5,a,,2"] == ["attribute_deleted is not of type boolean"]
     assert bad[schemas.TASK_EVENTS, "12,,8,1"] == ["4 fields instead of 13", "event_type is missing", "priority is missing"]
+
+
+def test_filters_on_fields_do_not_split_a_line_again(spark):
+    from tracelens.sources.loading import checked_lines
+
+    good = checked_lines(spark.range(3).selectExpr("CAST(id AS string) AS value"), schemas.TASK_USAGE).where("size(problems) = 0")
+    assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -35,8 +35,10 @@ def _problem(table: str, name: str, dtype: T.DataType) -> Column:
 def checked_lines(lines: DataFrame, table: str) -> DataFrame:
     """Each line (column ``value``) with its typed fields and its ``problems``, an array that is empty if it is good."""
     columns = schemas.COLUMNS[table]
-    fields = F.split("value", ",", -1)
-    text = lines.select("value", F.size(fields).alias("n_fields"), *[F.coalesce(F.get(fields, F.lit(i)), F.lit("")).alias(name) for i, (name, _) in enumerate(columns)])
+    fields = F.col("fields")
+    # Exploding an array of one keeps filters on the fields from splitting the line again for each of them.
+    split = lines.select("value", F.explode(F.array(F.split("value", ",", -1))).alias("fields"))
+    text = split.select("value", F.size(fields).alias("n_fields"), *[F.coalesce(F.get(fields, F.lit(i)), F.lit("")).alias(name) for i, (name, _) in enumerate(columns)])
     count = F.when(F.col("n_fields") != len(columns), F.format_string("%d fields instead of " + str(len(columns)), "n_fields"))
     problems = F.array_compact(F.array(count, *[_problem(table, *column) for column in columns]))
     typed = [F.when(F.col(name) != "", typed_field(F.col(name), dtype)).alias(name) for name, dtype in columns]
