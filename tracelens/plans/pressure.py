@@ -91,7 +91,9 @@ def candidates_by_constraint_set(sets: DataFrame, ma: DataFrame, me: DataFrame)
     offenders and takes them from the machines that are up.
     """
     forbids = F.col("c.op") == schemas.OP_NOT_EQUAL
-    parts = sets.select("cset", F.explode("cset").alias("c"))
+    # Pairs of sets and machines are many, so they carry a number instead of the set.
+    sets = sets.select("cset", F.monotonically_increasing_id().alias("set")).checkpoint()
+    parts = sets.select("set", F.explode("cset").alias("c"))
     has, value, mvalue = F.lit(True), F.col("c.value"), F.col("mvalue")
     met = constraint_met(F.col("c.op"), value, mvalue, has)
     # Where the attribute speaks for the machine (1) or against it (-1).
@@ -100,29 +102,31 @@ def candidates_by_constraint_set(sets: DataFrame, ma: DataFrame, me: DataFrame)
     reach = matches.groupBy("c").agg(F.count_distinct("machine_id").alias("n_machines"))
     needs = F.count_if(~forbids).alias("n_needs")
     rarest = F.min(F.when(~forbids, F.struct(F.coalesce("n_machines", F.lit(0)).alias("n"), "c")))["c"].alias("rarest")
-    plan = parts.join(reach, "c", "left").groupBy("cset").agg(needs, rarest)
+    plan = parts.join(reach, "c", "left").groupBy("set").agg(needs, rarest)
 
     machines = matches.select("c", "machine_id").distinct()
-    watched = plan.join(parts, "cset").where(F.col("rarest").isNull() | (F.col("c") == F.col("rarest")))
-    watched = watched.join(machines, "c").select("cset", "n_needs", "machine_id").distinct()
+    watched = plan.join(parts, "set").where(F.col("rarest").isNull() | (F.col("c") == F.col("rarest")))
+    watched = watched.join(machines, "c").select("set", "n_needs", "machine_id").distinct()
     up = machine_up_segments(me).where("up").select(
         "machine_id",
         F.greatest(F.expr(f"hour_from div {schemas.HOUR_US}"), F.lit(0)).alias("since"),
         F.least(F.expr(f"hour_to div {schemas.HOUR_US}"), F.lit(N_HOURS)).alias("until"),
     ).where("since < until")
-    scores = watched.join(parts, "cset").join(matches, ["c", "machine_id"]).select("cset", "n_needs", "machine_id", "since", "until", "score", F.lit(0).alias("up"))
-    ups = watched.join(up, "machine_id").select("cset", "n_needs", "machine_id", "since", "until", F.lit(0).alias("score"), F.lit(1).alias("up"))
-    pair = ["cset", "n_needs", "machine_id"]
-    states = _running(_changes(scores.unionByName(ups), "score", "up"), pair, "score", "up")
+    scores = watched.join(parts, "set").join(matches, ["c", "machine_id"]).select("set", "n_needs", "machine_id", "since", "until", "score", F.lit(0).alias("up"))
+    ups = watched.join(up, "machine_id").select("set", "n_needs", "machine_id", "since", "until", F.lit(0).alias("score"), F.lit(1).alias("up"))
+    pair = ["set", "n_needs", "machine_id"]
+    # Dealt by pair before they are summed, so that no task holds the sums of more than its share.
+    changes = _changes(scores.unionByName(ups), "score", "up").repartition(*pair)
+    states = _running(changes, pair, "score", "up")
     is_up, fits = F.col("up") > 0, F.col("score") == F.col("n_needs")
     counts = F.when(is_up & (F.col("n_needs") > 0) & fits, 1).when(is_up & (F.col("n_needs") == 0) & ~fits, -1).otherwise(0)
     before = F.lag("n", 1, 0).over(Window.partitionBy(*pair).orderBy("hour"))
-    moves = states.withColumn("n", counts).select("cset", "hour", (F.col("n") - before).alias("n_candidates"))
+    moves = states.withColumn("n", counts).select("set", "hour", (F.col("n") - before).alias("n_candidates"))
     # Sets that need nothing start from all machines that are up: one number for each hour with a change.
     all_up = _changes(up.select("since", "until", F.lit(1).alias("n")), "n").groupBy("hour").agg(F.sum("n").alias("n_candidates"))
     per_hour = all_up.agg(F.collect_list(F.struct("hour", "n_candidates"))).scalar()
-    free = plan.where("n_needs = 0").select("cset", F.inline(per_hour))
-    return _running(moves.unionByName(free), ["cset"], "n_candidates")
+    free = plan.where("n_needs = 0").select("set", F.inline(per_hour))
+    return _running(moves.unionByName(free), ["set"], "n_candidates").join(sets, "set").select("cset", "hour", "n_candidates")
 
 
 def constraint_pressure_per_hour(spark: SparkSession, te: DataFrame, tc: DataFrame, ma: DataFrame, me: DataFrame) -> DataFrame:
