@@ -1,6 +1,7 @@
 """Checks of the logs against each other: against SQL, and on rows made up for the test."""
 
 from oracle import assert_same
+from pyspark.sql import functions as F
 
 from tracelens import schemas
 from tracelens.plans import reconciliation
@@ -44,3 +45,18 @@ def test_every_kind_of_disagreement_is_kept(spark, scratch):
     assert kept.count() == 10 and kept.columns == ["check_name", *schemas.column_names(schemas.TASK_USAGE)]
     assert [r.machine_id for r in kept.where("check_name = 'usage_on_other_machine'").collect()] == [2]
     assert spark.read.parquet(f"{out}/task_events").select("check_name", "job_id").collect() == [("task_without_job", 2)]
+
+
+def test_rows_are_counted_while_they_are_written(spark, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    def is_even(n):
+        passes.add(1)
+        return n % 2 == 0
+
+    rows = spark.range(10).withColumn("even", F.udf(is_even, "boolean").asNondeterministic()("id"))
+    checks = {"odd": (F.lit(True), ~F.col("even")), "small_odd": (F.col("id") < 4, ~F.col("even"))}
+    assert reconciliation.write_violations(rows, checks, ["id"], f"{tmp_path}/failing") == [("odd", 10, 5), ("small_odd", 4, 2)]
+    assert passes.value == 10
+    assert spark.read.parquet(f"{tmp_path}/failing").count() == 7
+    assert reconciliation.write_violations(rows.where("id > 10"), checks, ["id"], f"{tmp_path}/none") == [("odd", 0, 0), ("small_odd", 0, 0)]

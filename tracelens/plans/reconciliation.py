@@ -6,7 +6,7 @@ every such check, in the table of its log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens import schemas
@@ -48,15 +48,17 @@ def with_known_job(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.join(jobs, same, "left").select(*rows.columns, F.col("other").isNotNull().alias("known"))
 
 
-def _summary(rows: DataFrame, checks: Checks) -> DataFrame:
-    counts = [F.struct(F.count_if(applies).alias("n_rows"), F.count_if(applies & fails).alias("n_violations")).alias(name) for name, (applies, fails) in checks.items()]
-    lines = [F.struct(F.lit(name).alias("check_name"), f"{name}.n_rows", f"{name}.n_violations") for name in checks]
-    return rows.agg(*counts).select(F.inline(F.array(*lines)))
+def write_violations(rows: DataFrame, checks: Checks, columns: list[str], path: str) -> list[tuple[str, int, int]]:
+    """Write ``columns`` of the rows that fail to ``path``, once for every check that they fail.
 
-
-def _violations(rows: DataFrame, checks: Checks, columns: list[str]) -> DataFrame:
+    Returns the name of each check, how many rows it looked at and how many
+    fail it. They are counted while the rows pass by on their way to the table.
+    """
+    counted = Observation()
+    counts = [(F.count_if(applies).alias(f"{name}_rows"), F.count_if(applies & fails).alias(f"{name}_violations")) for name, (applies, fails) in checks.items()]
     failed = F.array_compact(F.array(*[F.when(applies & fails, F.lit(name)) for name, (applies, fails) in checks.items()]))
-    return rows.select(F.explode(failed).alias("check_name"), *columns)
+    rows.observe(counted, *[c for pair in counts for c in pair]).select(F.explode(failed).alias("check_name"), *columns).write.parquet(path)
+    return [(name, counted.get[f"{name}_rows"], counted.get[f"{name}_violations"]) for name in checks]
 
 
 def trace_reconciliation(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
@@ -79,9 +81,8 @@ def trace_reconciliation(spark: SparkSession, root: str, out: str, fmt: str = "p
         (schemas.TASK_EVENTS, with_known_job(te, je), {"task_without_job": unknown_job}),
         (schemas.JOB_EVENTS, with_known_job(je, te), {"job_without_task": unknown_job}),
     ]
-    for table, rows, checks in plans:
-        _violations(rows, checks, schemas.column_names(table)).write.parquet(f"{out}/{table}")
-        _summary(rows, checks).write.mode("append").parquet(f"{out}/summary")
+    found = [line for table, rows, checks in plans for line in write_violations(rows, checks, schemas.column_names(table), f"{out}/{table}")]
+    spark.createDataFrame(found, "check_name string, n_rows bigint, n_violations bigint").write.parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
 
 
