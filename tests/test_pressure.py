@@ -48,3 +48,10 @@ def test_empty_tables(spark):
     tables = [frame(spark, t, []) for t in (schemas.TASK_EVENTS, schemas.TASK_CONSTRAINTS, schemas.MACHINE_ATTRIBUTES, schemas.MACHINE_EVENTS)]
     rows = pressure.constraint_pressure_per_hour(spark, *tables).collect()
     assert len(rows) == 697 and {tuple(r)[1:] for r in rows} == {(0, 0, None, None)}
+
+
+def test_pairs_are_dealt_by_set_number_before_they_are_summed(spark):
+    constraint = "array(named_struct('op', 1, 'name', 'a', 'value', 'x')) AS cset"
+    tables = [frame(spark, t, []) for t in (schemas.MACHINE_ATTRIBUTES, schemas.MACHINE_EVENTS)]
+    found = pressure.candidates_by_constraint_set(spark.range(1).selectExpr(constraint), *tables)
+    assert "RepartitionByExpression [set#" in found._jdf.queryExecution().analyzed().toString()
