@@ -6,6 +6,7 @@ from pyspark.sql import Row
 
 from tracelens import schemas
 from tracelens.sources import loading
+from tracelens.sources.trace_files import typed_lines
 from tracelens.sources import (
     ingest_trace_table,
     read_raw_fields,
@@ -59,6 +60,19 @@ def test_positional_reader_is_forgiving(spark, scratch):
     assert by_time[15].user_name == '"q'
 
 
+def test_whole_lines_are_typed_like_the_positional_reader_does(spark, scratch):
+    folder = f"{scratch}/raw_whole_lines"
+    # Blank lines are no rows; a line of commas is one.
+    _write_parts(folder, [TASK_LINES, ["", " \t", "," * 12, " "]])
+    typed = typed_lines(spark.read.text(folder), schemas.TASK_EVENTS)
+    expected = read_trace_csv(spark, folder, schemas.TASK_EVENTS)
+    assert typed.schema == expected.schema
+    assert sorted(map(str, typed.collect())) == sorted(map(str, expected.collect()))
+    assert typed.count() == len(TASK_LINES) + 1
+    # Each line is split once, not once for every field.
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_ingest_flags_mandatory_fields(spark, scratch):
     folder = f"{scratch}/raw_task_events_ingest"
     _write_parts(folder, [TASK_LINES])
