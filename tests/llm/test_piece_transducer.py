@@ -30,3 +30,21 @@ def test_unigram_ids_equal_the_library():
     for text in ["", " ", "a", "日x", *["".join(rng.choices("aaabbccdé  x", k=rng.choice([3, 20, 200]))) for _ in range(200)]]:
         ids = transducer.encode(text).tolist()
         assert ids == library.encode(text) and transducer.decode(ids) == text
+
+
+class CountedLookups(dict):
+    """A dictionary that counts how often ``get`` is called."""
+
+    lookups = 0
+
+    def get(self, *key):
+        self.lookups += 1
+        return super().get(*key)
+
+
+def test_merging_looks_only_at_joints_that_changed():
+    transducer = PieceTransducer(small_unigram_model())
+    transducer.costs = CountedLookups(transducer.costs)
+    assert transducer.merged("ab" * 100) == ["ab"] * 100
+    # One for each joint at first, and at most two for each of the 100 merges.
+    assert transducer.costs.lookups <= 199 + 200

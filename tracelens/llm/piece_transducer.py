@@ -29,8 +29,10 @@ REMEMBERED = 150_000
 
 #: Two piece ids are remembered as one number, the first times this plus the second.
 PAIR = 1 << 32
-#: Marks the end of a piece in the prefix tree; no character is empty.
+#: Where a piece ends in the prefix tree, this leads to its id; no character is empty.
 END = ""
+#: Stands in a path for a character written as bytes.
+AS_BYTES = -1
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
@@ -71,13 +73,16 @@ class PieceTransducer:
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback, so texts could not be decoded exactly")
         self.longest = max(map(len, self.costs), default=1)
-        # The pieces' arcs as a prefix tree: characters lead to subtrees, and the key END marks a whole piece.
+        self.pieces = [p.piece for p in model.pieces]
+        #: Characters of each piece by id; the last is that of AS_BYTES.
+        self.sizes = [*map(len, self.pieces), 1]
+        # The pieces' arcs as a prefix tree: characters lead to subtrees, and the key END to a whole piece's id.
         self.tree: dict = {}
-        for piece in self.costs:
+        for piece, (i, _) in self.costs.items():
             node = self.tree
             for character in piece:
                 node = node.setdefault(character, {})
-            node[END] = {}
+            node[END] = i
         # Where no piece can reach across, a text falls apart into independent segments.
         joined = {c for piece in self.costs if len(piece) > 1 for c in piece}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.costs) or "\n" in joined:
@@ -96,97 +101,96 @@ class PieceTransducer:
 
     def shortest_path(self, text: str) -> list[int]:
         """Piece ids on the path of least weight through the composed transducer."""
-        ends = self._free_path(text) if self.merges else self._least_path(text)
         path, start = [], 0
-        for end in ends:
-            piece = text[start:end]
-            if piece in self.costs:
-                path.append(self.costs[piece][0])
+        for piece in self._free_path(text) if self.merges else self._least_path(text):
+            if piece == AS_BYTES:
+                path += [self.bytes[b] for b in text[start].encode()]
             else:
-                path += [self.bytes[b] for b in piece.encode()]
-            start = end
+                path.append(piece)
+            start += self.sizes[piece]
         return path
 
     def arcs(self, text: str, start: int) -> list[int]:
-        """Ends of all arcs from a place in the text, in order; a character that is no piece has one of bytes."""
-        node, end = self.tree, start
-        ends = [start + 1]
+        """Ids of the pieces that start at a place in the text, shortest first; a character that is no piece comes as bytes."""
+        node, found = self.tree, []
         for character in text[start : start + self.longest]:
             if character not in node:
                 break
             node = node[character]
-            end += 1
             if END in node:
-                ends.append(end)
-        if len(ends) > 1 and ends[1] == start + 1:
-            del ends[0]
-        return ends
+                found.append(node[END])
+        if not found or self.sizes[found[0]] > 1:
+            found.insert(0, AS_BYTES)
+        return found
 
     def _free_path(self, text: str) -> list[int]:
-        """Ends of the pieces in a merge model.
+        """Pieces on the path in a merge model.
 
         All arcs weigh the same, so the first path that reaches the end is a
         shortest one. Longer arcs are tried first; a state without a way on
         (a place and the piece before it) is left and never entered again.
         """
-        costs, allowed, size = self.costs, self.allowed, len(text)
-        ends, previous, open_arcs, dead = [0], [""], [self.arcs(text, 0)], set()
-        start, left, arcs = 0, "", open_arcs[0]
+        sizes, allowed, size = self.sizes, self.allowed, len(text)
+        path, open_arcs, dead = [], [self.arcs(text, 0)], set()
+        start, left, arcs = 0, AS_BYTES, open_arcs[0]
         while start < size:
             while arcs:
-                end = arcs.pop()
-                piece = text[start:end]
-                if left in costs and piece in costs:
-                    if (ok := allowed.get(costs[left][0] * PAIR + costs[piece][0])) is None:
+                piece = arcs.pop()
+                if left >= 0 and piece >= 0:
+                    if (ok := allowed.get(left * PAIR + piece)) is None:
                         ok = self.may_follow(left, piece)
                     if not ok:
                         continue
+                end = start + sizes[piece]
                 if not dead or (end, piece) not in dead:
-                    ends.append(end)
-                    previous.append(piece)
+                    path.append(piece)
                     start, left, arcs = end, piece, self.arcs(text, end)
                     open_arcs.append(arcs)
                     break
             else:
                 dead.add((start, left))
-                ends.pop(), previous.pop(), open_arcs.pop()
-                start, left, arcs = ends[-1], previous[-1], open_arcs[-1]
-        return ends[1:]
+                path.pop(), open_arcs.pop()
+                start, left, arcs = start - sizes[left], path[-1] if path else AS_BYTES, open_arcs[-1]
+        return path
 
     def _least_path(self, text: str) -> list[int]:
-        """Ends of the pieces in a unigram model, by the least weight of each place in the text."""
-        weight, before = [0.0] + [float("inf")] * len(text), [0] * (len(text) + 1)
+        """Pieces on the path in a unigram model, by the least weight of each place in the text."""
+        weight, before = [0.0] + [float("inf")] * len(text), [AS_BYTES] * (len(text) + 1)
         for start in range(len(text)):
-            for end in self.arcs(text, start):
-                arc = self.costs.get(text[start:end])
-                cost = weight[start] + (arc[1] if arc else BYTE_WEIGHT)
+            for piece in self.arcs(text, start):
+                end = start + self.sizes[piece]
+                cost = weight[start] + (BYTE_WEIGHT if piece == AS_BYTES else self.costs[self.pieces[piece]][1])
                 if cost < weight[end]:
-                    weight[end], before[end] = cost, start
-        ends = [len(text)]
-        while before[ends[-1]]:
-            ends.append(before[ends[-1]])
-        return ends[::-1]
-
-    def may_follow(self, left: str, right: str) -> bool:
+                    weight[end], before[end] = cost, piece
+        path, end = [], len(text)
+        while end:
+            path.append(before[end])
+            end -= self.sizes[before[end]]
+        return path[::-1]
+
+    def may_follow(self, left: int, right: int) -> bool:
         """Whether merging the joint text of two pieces would end with exactly these two."""
-        pair = self.costs[left][0] * PAIR + self.costs[right][0]
+        pair = left * PAIR + right
         found = self.allowed.get(pair)
         if found is None:
             if len(self.allowed) >= REMEMBERED:
                 self.allowed.clear()
-            found = self.allowed[pair] = self.merged(left + right) == [left, right]
+            both = [self.pieces[left], self.pieces[right]]
+            found = self.allowed[pair] = self.merged("".join(both)) == both
         return found
 
     def merged(self, text: str) -> list[str]:
         """The text's characters, with the best mergeable neighbours joined until none is left."""
+        costs, never = self.costs, (0, float("inf"))
         parts = list(text)
-        while len(parts) > 1:
-            costs = [self.costs.get(a + b, (0, float("inf")))[1] for a, b in zip(parts, parts[1:])]
-            best = min(costs)
-            if best == float("inf"):
-                break
-            at = costs.index(best)
+        joints = [costs.get(a + b, never)[1] for a, b in zip(parts, parts[1:])]
+        while joints and (best := min(joints)) < never[1]:
+            at = joints.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joints[at]
+            # Only the joints beside the new part have changed.
+            for i in range(max(at - 1, 0), min(at + 1, len(joints))):
+                joints[i] = costs.get(parts[i] + parts[i + 1], never)[1]
         return parts
 
     def decode(self, ids: Iterable[int]) -> str:
