@@ -142,3 +142,32 @@ def test_filters_on_fields_do_not_split_a_line_again(spark):
 
     good = checked_lines(spark.range(3).selectExpr("CAST(id AS string) AS value"), schemas.TASK_USAGE).where("size(problems) = 0")
     assert good._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_counts_of_a_loaded_trace_need_no_second_look(spark, scratch):
+    # Lines made up for the test: tables without lines, with bad ones only, and with blank and repeated ones.
+    root, out = f"{scratch}/sparse_trace", f"{scratch}/loaded_sparse_trace"
+    lines = {schemas.MACHINE_EVENTS: ["", " ", "0,5"], schemas.JOB_EVENTS: ["1,,2,0,,,,", "1,,2,0,,,,", "+1,,02,0,,,,", ""]}
+    for table in schemas.TABLES:
+        _write_parts(f"{root}/{table}", [lines.get(table, []), []])
+    counted = loading.load_trace(spark, root, out)
+    assert counted.inputFiles() == []
+    expected = {t: (0, 0, 0, 0) for t in schemas.TABLES} | {schemas.MACHINE_EVENTS: (3, 3, 0, 0), schemas.JOB_EVENTS: (4, 1, 2, 1)}
+    assert {r.table_name: tuple(r)[1:] for r in counted.collect()} == expected
+    assert {t: read_table(spark, out, t).count() for t in schemas.TABLES} == {t: n[3] for t, n in expected.items()}
+    assert spark.read.parquet(f"{out}/{loading.QUARANTINE}").count() == 4
+
+
+def test_a_plain_line_has_no_problems(spark, monkeypatch):
+    # Values made up for the test, at and beyond the limits of each type.
+    values = ["", " ", "0", "1", "2", "-1", "+1", "1.5", ".5", "5.", "1e3", "1E-400", "1e999", "1d", " 1", "NaN", "x", "1\u2028", "1,", "999999999", "2147483648", "-" + "9" * 18, "9" * 19]
+    for table in schemas.TABLES:
+        usual = ["x" if t.simpleString() == "string" else "1" for _, t in schemas.COLUMNS[table]]
+        lines = [(",".join([*usual[:i], v, *usual[i + 1 :]]),) for i in range(len(usual)) for v in values]
+        rows = spark.createDataFrame(lines, "value string")
+        found = rows.select("value", loading.is_plain(table).alias("plain"))
+        assert found.where("plain").count() > len(usual)
+        with monkeypatch.context() as every_field_is_checked:
+            every_field_is_checked.setattr(loading, "PLAIN", dict.fromkeys(loading.PLAIN, "(?!)"))
+            problems = loading.checked_lines(found.where("plain"), table).where("size(problems) > 0")
+        assert problems.collect() == []

Loading a trace (load_trace_tables): lines are read twice instead of three times

Symptom: load_trace_tables read every raw line three times and the clean tables once more, and checked each field of each line twice.
Evidence: Over 0.11 GB it read 23.7 million rows and took 1299 CPU seconds a GB; most of these went into the two passes that checked all fields.
Fix: Lines, repeats and bad lines are counted while the tables are written. One pattern for the whole line tells plain good lines, so only the others have their fields checked one by one.
Effect: at 1 GB of input CPU 2545 -> 1582 s, shuffle 7.89 -> 7.89 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.05 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 12266 -> 7283 s, shuffle 48.94 -> 48.94 GB, spill 0.00 -> 0.00 GB, read 44.42 -> 31.80 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 2360 -> 1381 s, shuffle 7.86 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 5.07 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -6,9 +6,7 @@ the quarantine table with what is wrong with it.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +16,9 @@ from tracelens.sources.trace_files import TRACE_FILE_PATTERN, typed_field
 QUARANTINE = "quarantine"
 #: Numbers as the trace writes them; casts alone would also take ``1d``, `` 1`` or ``NaN``.
 NUMBER = r"^[-+]?[0-9]*\.?[0-9]+([eE][-+]?[0-9]+)?$"
+#: Text that is a value of its type for sure, whatever its digits. Other text may be one too.
+PLAIN = {"string": "[^,]+", "boolean": "[01]", "int": "-?[0-9]{1,9}", "bigint": "-?[0-9]{1,18}", "double": NUMBER[1:-1]}
+COUNTS = "table_name string, n_lines bigint, n_bad bigint, n_repeats bigint, n_loaded bigint"
 
 
 def _problem(table: str, name: str, dtype: T.DataType) -> Column:
@@ -32,6 +33,12 @@ def _problem(table: str, name: str, dtype: T.DataType) -> Column:
     return F.coalesce(missing, F.when((text != "") & ~valid, f"{name} is not of type {dtype.simpleString()}"))
 
 
+def is_plain(table: str) -> Column:
+    """Whether one pattern is enough to tell that a line is good; if not, its fields have to be checked."""
+    fields = [f"(?:{PLAIN[dtype.simpleString()]})" + ("" if name in schemas.MANDATORY[table] else "?") for name, dtype in schemas.COLUMNS[table]]
+    return F.col("value").rlike(r"\A" + ",".join(fields) + r"\z")
+
+
 def checked_lines(lines: DataFrame, table: str) -> DataFrame:
     """Each line (column ``value``) with its typed fields and its ``problems``, an array that is empty if it is good."""
     columns = schemas.COLUMNS[table]
@@ -40,40 +47,41 @@ def checked_lines(lines: DataFrame, table: str) -> DataFrame:
     split = lines.select("value", F.explode(F.array(F.split("value", ",", -1))).alias("fields"))
     text = split.select("value", F.size(fields).alias("n_fields"), *[F.coalesce(F.get(fields, F.lit(i)), F.lit("")).alias(name) for i, (name, _) in enumerate(columns)])
     count = F.when(F.col("n_fields") != len(columns), F.format_string("%d fields instead of " + str(len(columns)), "n_fields"))
-    problems = F.array_compact(F.array(count, *[_problem(table, *column) for column in columns]))
+    found = F.array_compact(F.array(count, *[_problem(table, *column) for column in columns]))
+    problems = F.when(is_plain(table), F.array().cast("array<string>")).otherwise(found)
     typed = [F.when(F.col(name) != "", typed_field(F.col(name), dtype)).alias(name) for name, dtype in columns]
     return text.select("value", problems.alias("problems"), *typed)
 
 
-def load_table(spark: SparkSession, table: str, folder: str, output: str) -> DataFrame:
-    """Load one table's part files and return its row of line counts.
+def load_table(spark: SparkSession, table: str, folder: str, output: str) -> tuple[str, int, int, int, int]:
+    """Load one table's part files and return its row of ``COUNTS``.
 
     Writes ``<output>/<table>.parquet`` with each different good line once and
     ``n_lines``, how often it was there, and the bad lines to the quarantine
-    folder. Neither may exist yet.
+    folder. Neither may exist yet. Lines are counted where they are read and
+    again on their way into each table.
     """
     lines = spark.read.text(f"{folder.rstrip('/')}/{TRACE_FILE_PATTERN}")
-    checked = checked_lines(lines, table)
-    names = schemas.column_names(table)
-    clean, aside = f"{output}/{table}.parquet", f"{output}/{QUARANTINE}/table_name={table}"
-    checked.where(F.size("problems") == 0).groupBy(*names).agg(F.count(F.lit(1)).alias("n_lines")).write.parquet(clean)
-    checked.where(F.size("problems") > 0).select(F.col("value").alias("line"), "problems").write.parquet(aside)
-    kept = spark.read.parquet(clean).select(F.lit(1).alias("loaded"), (F.col("n_lines") - 1).alias("repeats"), F.lit(0).alias("bad"), F.lit(0).alias("read"))
-    bad = spark.read.parquet(aside).select(F.lit(0), F.lit(0), F.lit(1), F.lit(0))
-    read = lines.select(F.lit(0), F.lit(0), F.lit(0), F.lit(1))
-    total = {c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint") for c in kept.columns}
-    return kept.union(bad).union(read).agg(
-        F.lit(table).alias("table_name"), total["read"].alias("n_lines"), total["bad"].alias("n_bad"), total["repeats"].alias("n_repeats"), total["loaded"].alias("n_loaded")
-    ).select("table_name", "n_lines", "n_bad", "n_repeats", "n_loaded")
+    read, bad, loaded = Observation(), Observation(), Observation()
+    n = F.count(F.lit(1)).alias("n")
+    # Counted in the write that has no shuffle: there a repeated task adds nothing to the count.
+    doubtful = lines.observe(read, n).where(~is_plain(table))
+    aside = checked_lines(doubtful, table).where(F.size("problems") > 0).select(F.col("value").alias("line"), "problems")
+    aside.observe(bad, n).write.parquet(f"{output}/{QUARANTINE}/table_name={table}")
+    good = checked_lines(lines, table).where(F.size("problems") == 0)
+    clean = good.groupBy(*schemas.column_names(table)).agg(F.count(F.lit(1)).alias("n_lines"))
+    repeats = F.coalesce(F.sum(F.col("n_lines") - 1), F.lit(0)).alias("repeats")
+    clean.observe(loaded, n, repeats).write.parquet(f"{output}/{table}.parquet")
+    return table, read.get["n"], bad.get["n"], loaded.get["repeats"], loaded.get["n"]
 
 
 def load_trace(spark: SparkSession, root: str, output: str) -> DataFrame:
     """Load the part files ``<root>/<table>/part-*`` of all six tables into ``output``.
 
     Returns one row per table: lines read, bad lines, repeats and rows loaded,
-    each counted where it ended up, so that a lost line would show. The clean
+    each counted by itself, so that a lost line would show. The clean
     tables can be analysed like any trace folder. Bad lines, with their table and
     ``problems``, are in ``<output>/quarantine``.
     """
     counts = [load_table(spark, table, f"{root.rstrip('/')}/{table}", output) for table in schemas.TABLES]
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(counts, COUNTS)
