@@ -87,3 +87,19 @@ def test_a_batch_that_runs_again_counts_once(spark, scratch):
     both = event_rows.selectExpr("struct(*) AS event").unionByName(usage_rows.selectExpr("struct(*) AS sample"), allowMissingColumns=True)
     priority_load.add_batch(both, 1, f"{feed.base}/out")
     assert feed.run() == before
+
+
+def test_batches_hold_only_the_columns_needed(spark, scratch, monkeypatch):
+    seen, add_batch = [], priority_load.add_batch
+
+    def add(batch, batch_id, out):
+        seen.append(batch.schema)
+        add_batch(batch, batch_id, out)
+
+    monkeypatch.setattr(priority_load, "add_batch", add)
+    # A task without a job, an event without a priority and a batch without any usable event.
+    feed = Feed(spark, scratch)
+    assert feed.run(events=[event(W, 1, None), event(0, None, 3)], samples=[sample(W, 2 * W, 1, 0.5)]) == [(W, None, 0.5, 1)]
+    assert feed.run(events=[event(2 * W, 1, None)], samples=[sample(W, 2 * W, 1, 0.5)]) == [(W, None, 1.0, 2)]
+    assert feed.run(events=[event(W, 1, 4)] * 2) == [(W, 4, 1.0, 2)]
+    assert [len(batch[side].dataType) for batch in seen for side in ("event", "sample")] == [4, 5] * 3

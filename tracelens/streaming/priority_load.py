CPU load by priority (stream_cpu_by_priority): batches read only the columns they need

Symptom: stream_cpu_by_priority went through every batch twice with all 33 columns of both tables, and read the new priorities once more to find the earliest.
Evidence: Over 0.11 GB it read 22.0 million rows with 43 exchanges and 74 aggregations.
Fix: The streams pass on the nine columns in use, the earliest new priority is noted while the priorities are written, and samples leave out their folder columns before repeats are dropped.
Effect: at 1 GB of input CPU 1358 -> 1249 s, shuffle 4.34 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 784 -> 784 MB; at 6 GB of input CPU 5450 -> 5365 s, shuffle 27.57 -> 27.41 GB, spill 0.00 -> 0.00 GB, read 24.60 -> 14.77 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 1273 -> 1231 s, shuffle 3.89 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.39 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 1033 -> 1033 MB.

@@ -23,7 +23,7 @@ writes equal rows, which count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,21 +91,22 @@ def add_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Take in one batch of rows that hold either an ``event`` or a ``sample``."""
     spark = batch.sparkSession
     priorities, load = _tables(out)
-    priorities.sink(lambda rows: task_priorities(rows.select("event.*")))(batch, batch_id)
+    arriving = Observation()
+    priorities.sink(lambda rows: task_priorities(rows.select("event.*")).observe(arriving, F.min("event_time").alias("earliest")))(batch, batch_id)
     day = F.floor(F.col("start_time") / schemas.DAY_US).cast("bigint")
     new = task_samples(batch.select("sample.*")).withColumn(START_DAY, day)
     new.write.mode("append").partitionBy(START_DAY).parquet(f"{out}/samples/{BATCH}={batch_id}")
 
     samples = read_if_written(spark, f"{out}/samples", _SAMPLES)
     known = priorities.current(spark, upto=batch_id)
-    changes = _with_priority(samples.where(F.col(BATCH) == batch_id).distinct(), known, "priority")
+    changes = _with_priority(samples.where(F.col(BATCH) == batch_id).drop(BATCH, START_DAY).distinct(), known, "priority")
     changes = changes.select("start_time", "priority", "cpu_used", "n_samples")
-    arrived = spark.read.schema(_PRIORITIES).parquet(f"{priorities.path}/{BATCH}={batch_id}")
-    earliest = arrived.agg(F.min("event_time")).first()[0]
+    earliest = arriving.get["earliest"]
     if batch_id > 0 and earliest is not None:
+        arrived = spark.read.schema(_PRIORITIES).parquet(f"{priorities.path}/{BATCH}={batch_id}")
         since = arrived.groupBy("task").agg(F.min("event_time").alias("since"))
         # Rows of a batch that ran twice are equal; those of different batches all count.
-        earlier = samples.where((F.col(BATCH) < batch_id) & (F.col(START_DAY) >= earliest // schemas.DAY_US)).distinct()
+        earlier = samples.where((F.col(BATCH) < batch_id) & (F.col(START_DAY) >= earliest // schemas.DAY_US)).drop(START_DAY).distinct()
         touched = earlier.join(since, "task").where("start_time >= since")
         # Priorities of other tasks are of no use here.
         before, after = (p.join(since, "task", "left_semi") for p in (priorities.current(spark, upto=batch_id - 1), known))
@@ -128,8 +129,9 @@ def run_cpu_by_priority(
     Both folders must exist, but either may be empty or far ahead of the other.
     Every row counts, repeated ones included, however late it arrives.
     """
-    te = read_stream(spark, events, schemas.TASK_EVENTS, max_files).select(F.struct("*").alias("event"))
-    tu = read_stream(spark, usage, schemas.TASK_USAGE, max_files).select(F.struct("*").alias("sample"))
+    # A batch is gone through once for each of its tables, so it holds no more columns than they need.
+    te = read_stream(spark, events, schemas.TASK_EVENTS, max_files).select(F.struct(*TASK_KEY, "event_time", "priority").alias("event"))
+    tu = read_stream(spark, usage, schemas.TASK_USAGE, max_files).select(F.struct(*TASK_KEY, "start_time", "end_time", "cpu_rate").alias("sample"))
     run_batches(te.unionByName(tu, allowMissingColumns=True), lambda batch, n: add_batch(batch, n, out), checkpoint)
     return current_cpu_by_priority(spark, out)
 
